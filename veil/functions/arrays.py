@@ -99,10 +99,11 @@ def literal_word_pattern(value: Column) -> Column:
     return F.when(value.isNull() | (F.length(value) == 0), F.lit(None).cast("string")).otherwise(pattern)
 
 
-def merge_regions(spans: Column) -> Column:
+def merge_regions(spans: Column, merge_touching: bool = False) -> Column:
     """Union overlapping spans into regions ``array<struct<start_pos, end_pos>>`` sorted by start.
 
-    Spans that overlap (share a code point) merge; spans that only touch stay separate regions.
+    Spans that overlap (share a code point) merge; spans that only touch stay separate regions unless
+    ``merge_touching`` (used when only the set of covered code points matters).
     """
     bounds = F.array_sort(
         F.transform(spans, lambda s: F.struct(s["start_pos"].alias("start_pos"), s["end_pos"].alias("end_pos")))
@@ -116,7 +117,8 @@ def merge_regions(spans: Column) -> Column:
             F.array(F.struct(last["start_pos"].alias("start_pos"),
                              F.greatest(last["end_pos"], s["end_pos"]).alias("end_pos"))),
         )
-        return F.when((F.size(acc) > 0) & (s["start_pos"] < last["end_pos"]), grown).otherwise(
+        joins = (s["start_pos"] <= last["end_pos"]) if merge_touching else (s["start_pos"] < last["end_pos"])
+        return F.when((F.size(acc) > 0) & joins, grown).otherwise(
             F.concat(acc, F.array(s))
         )
 
