@@ -22,6 +22,11 @@ PIECE_TYPE = "array<struct<start_pos:int,end_pos:int,piece:string>>"
 _ids = itertools.count()
 
 
+def powers_of_two() -> Column:
+    """Shifts of the doubling scan: 1, 2, 4, ..., 2^30."""
+    return F.array(*[F.lit(1 << k) for k in range(31)])
+
+
 def _tmp(prefix: str) -> str:
     return f"__{prefix}_{next(_ids)}"
 
@@ -32,10 +37,8 @@ def prefix_sum(values: Column) -> Column:
     A doubling scan: pass ``s`` (1, 2, 4, ...) adds the element ``s`` places back. ``values`` should be a column
     reference. Growing an accumulator array element by element would copy it on every step and cost O(n^2).
     """
-    steps = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(30)), lambda d: F.pow(F.lit(2), d).cast("int")),
-        lambda s: s < F.size(values),
-    )
+    n = F.size(values)
+    steps = F.slice(powers_of_two(), 1, F.ceil(F.log2(F.greatest(n, F.lit(1)))).cast("int"))
     return F.aggregate(
         steps,
         values,

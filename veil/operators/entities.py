@@ -67,7 +67,8 @@ def with_rule_spans(df: DataFrame, text_col: str = "text", out: str = "spans", r
 def explode_spans(df: DataFrame, spans_col: str = "spans", key: list[str] | None = None) -> DataFrame:
     """One row per distinct span: ``start_pos, end_pos, label, span_text``."""
     key = key or ["note_id", "revision"]
-    return df.select(*key, F.explode(spans_col).alias("s")).select(
+    rows = df.select(*key, F.explode_outer(spans_col).alias("s")).filter(F.col("s").isNotNull())
+    return rows.select(
         *key, "s.start_pos", "s.end_pos", "s.label", "s.span_text"
     )
 

@@ -44,7 +44,8 @@ def split_sentences(df: DataFrame, text_col: str = "text", key: list[str] | None
     """One row per sentence of each non-empty text: ``sentence_idx, start_pos, end_pos, sentence``."""
     key = key or KEY
     df = with_sentences(df.filter(F.length(text_col) > 0).select(*key, text_col), text_col)
-    return df.select(*key, F.posexplode("sentences").alias("sentence_idx", "s")).select(
+    rows = df.select(*key, F.posexplode_outer("sentences").alias("sentence_idx", "s"))
+    return rows.filter(F.col("s").isNotNull()).select(
         *key,
         F.col("sentence_idx").cast("int"),
         F.col("s.start_pos"),
@@ -62,7 +63,8 @@ def tokenize(sentences: DataFrame, key: list[str] | None = None) -> DataFrame:
     key = key or KEY
     df = with_pieces(sentences, F.col("sentence"), TOKEN_OR_SPACE, "pieces", offset=F.col("start_pos"))
     tokens = F.filter("pieces", lambda p: ~p["piece"].rlike(f"^{WS}+$"))
-    return df.select(*key, "sentence_idx", F.posexplode(tokens).alias("token_idx", "t")).select(
+    rows = df.select(*key, "sentence_idx", F.posexplode_outer(tokens).alias("token_idx", "t"))
+    return rows.filter(F.col("t").isNotNull()).select(
         *key,
         "sentence_idx",
         F.col("token_idx").cast("int"),

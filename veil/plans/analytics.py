@@ -33,8 +33,8 @@ def quasi_identifier_classes(spark: SparkSession, data_dir: str, k: int = 5) ->
 def entity_counts_by_note_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier spans per normalised note type and label, with the number of revisions holding them."""
     df = N.notes_with_spans(spark, data_dir).filter(F.length("text") > 0)
-    spans = df.select(*KEY, normalized_note_type().alias("note_type"), F.explode("spans").alias("s")).select(
-        *KEY, "note_type", "s.start_pos", "s.end_pos", "s.label").distinct()
+    spans = df.select(*KEY, normalized_note_type().alias("note_type"), F.explode_outer("spans").alias("s")).filter(
+        F.col("s").isNotNull()).select(*KEY, "note_type", "s.start_pos", "s.end_pos", "s.label").distinct()
     return spans.groupBy("note_type", "label").agg(
         F.count(F.lit(1)).alias("n_spans"), F.count_distinct("note_id", "revision").alias("n_notes"))
 
@@ -60,7 +60,8 @@ def approx_note_length_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 def frequent_unmasked_capitalized(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The capitalised words that most often survive masking (candidates for missed names), top ``top``."""
     masked = N.masked_notes(spark, data_dir).select("masked_text")
-    words = masked.select(F.explode(F.regexp_extract_all("masked_text", F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    words = masked.select(F.explode_outer(F.regexp_extract_all("masked_text", F.lit(r"\p{L}+"), F.lit(0)))
+                          .alias("word"))
     words = words.filter(F.col("word").rlike(r"^\p{Lu}\p{Ll}{2,}$"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_approx"))
     return counts.orderBy(F.desc("n_approx"), "word").limit(top)
@@ -73,12 +74,12 @@ def detection_vs_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = read_table(spark, data_dir, "patients")
     with_spans = N.spans_of(E.with_registry(notes, patients)).select(*KEY, "spans")
     j = with_spans.join(gold, KEY).withColumn("covered", merge_regions(F.col("spans"), merge_touching=True))
-    g = j.select(F.explode("gold").alias("g"), "covered").select(
+    g = j.select(F.explode_outer("gold").alias("g"), "covered").filter(F.col("g").isNotNull()).select(
         F.col("g.label").alias("label"),
         F.exists("covered", lambda r: (r["start_pos"] <= F.col("g.start_pos")) & (F.col("g.end_pos") <= r["end_pos"]))
         .alias("hit"),
     )
-    r = j.select(F.explode("spans").alias("s"), "gold").select(
+    r = j.select(F.explode_outer("spans").alias("s"), "gold").filter(F.col("s").isNotNull()).select(
         F.col("s.label").alias("label"),
         F.exists("gold", lambda x: (x["start_pos"] < F.col("s.end_pos")) & (F.col("s.start_pos") < x["end_pos"]))
         .alias("hit"),

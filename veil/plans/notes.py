@@ -118,7 +118,8 @@ def token_vectors(spark: SparkSession, data_dir: str, dim: int = 32) -> DataFram
 def sentence_rows_with_tags(notes: DataFrame) -> DataFrame:
     """One row per sentence with its ``tokens``, chosen spans and BIO ``tags`` (rows carry ``text``, ``spans``)."""
     sent = T.with_sentences(notes.filter(F.length("text") > 0).select(*KEY, "text", "spans"))
-    sent = sent.select(*KEY, "spans", F.posexplode("sentences").alias("sentence_idx", "s"))
+    sent = sent.select(*KEY, "spans", F.posexplode_outer("sentences").alias("sentence_idx", "s")).filter(
+        F.col("s").isNotNull())
     sent = sent.select(
         *KEY,
         F.col("sentence_idx").cast("int").alias("sentence_idx"),
@@ -137,8 +138,8 @@ def token_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note token tagged 'B-x', 'I-x' or 'O' from the rule-based identifier spans."""
     sent = sentence_rows_with_tags(notes_with_spans(spark, data_dir))
     return sent.select(
-        *KEY, "sentence_idx", F.posexplode(F.arrays_zip("tokens", "tags")).alias("token_idx", "z")
-    ).select(
+        *KEY, "sentence_idx", F.posexplode_outer(F.arrays_zip("tokens", "tags")).alias("token_idx", "z")
+    ).filter(F.col("z").isNotNull()).select(
         *KEY, "sentence_idx", F.col("token_idx").cast("int"), F.col("z.tokens.piece").alias("token"),
         F.col("z.tags").alias("tag"),
     )
@@ -148,7 +149,8 @@ def entity_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token-aligned identifier chunks per sentence, merged from the BIO tags."""
     sent = sentence_rows_with_tags(notes_with_spans(spark, data_dir))
     chunks = E.chunks_from_tags(F.col("tokens"), F.col("tags"), F.col("sentence"), F.col("s_start"))
-    return sent.select(*KEY, "sentence_idx", F.explode(chunks).alias("c")).select(
+    return sent.select(*KEY, "sentence_idx", F.explode_outer(chunks).alias("c")).filter(
+        F.col("c").isNotNull()).select(
         *KEY, "sentence_idx", "c.start_pos", "c.end_pos", "c.label", "c.chunk_text"
     )
 
