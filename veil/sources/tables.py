@@ -79,7 +79,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     within its file. Each file is read whole by one task (``wholetext``) so line numbers stay exact; the per-file
     split then runs as a generator inside that task, with no shuffle.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
         F.col("value"),
     )
