@@ -261,3 +261,14 @@ def latest_note_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.collect_set("revision")).cast("int").alias("n_revisions"),
     )
     return agg.select("note_id", "row.revision", *[f"row.{c}" for c in cols], "n_revisions")
+
+
+def staged_note_deid(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The staged de-identification (sentences, tokens, tags, chunks, masking) as a saved, reloaded model."""
+    from veil.operators.pipeline import save_and_reload, staged_pipeline
+
+    notes = E.with_registry(distinct_notes(spark, data_dir), read_table(spark, data_dir, "patients"))
+    model = staged_pipeline().fit(notes)
+    model = save_and_reload(model, model_path or shared_dir(spark, "staged_model"))
+    out = model.transform(notes)
+    return out.select(*KEY, "masked_text", "n_chunks")
