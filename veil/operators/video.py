@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 KINDS = ["person", "face", "text"]
 BOX_TYPE = "array<struct<x0:int,y0:int,x1:int,y1:int>>"
@@ -53,7 +54,7 @@ def frame_boxes(frame_keys: DataFrame, detections: DataFrame, bucket_ms: int = B
     )
 
 
-@pandas_udf("struct<pixels:binary,n_zeroed_pixels:int>")
+@pandas_udf(StructType([StructField("pixels", BinaryType()), StructField("n_zeroed_pixels", IntegerType())]))
 def blank_boxes(pixels: pd.Series, width: pd.Series, height: pd.Series, channels: pd.Series,
                 boxes: pd.Series) -> pd.DataFrame:
     """Zero every channel byte inside the boxes of each frame; count the pixels covered (each once)."""

@@ -272,3 +272,43 @@ def staged_note_deid(spark: SparkSession, data_dir: str, model_path: str | None
     model = save_and_reload(model, model_path or shared_dir(spark, "staged_model"))
     out = model.transform(notes)
     return out.select(*KEY, "masked_text", "n_chunks")
+
+
+UPSERT_SCHEMA = (
+    "note_id BIGINT, revision INT, patient_id BIGINT, masked_text STRING, n_entities INT, loaded_at TIMESTAMP"
+)
+
+
+def merge_latest_revisions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch into a table keyed by note_id: a row replaces the stored one only if its revision is higher.
+
+    Both sides have the upsert columns; the stored row wins ties, so repeats and re-runs change nothing. Because the
+    rule keeps, per note, the highest revision seen, merging many batches at once equals merging them in order.
+    """
+    both = current.withColumn("__stored", F.lit(1)).unionByName(batch.withColumn("__stored", F.lit(0)))
+    best = both.groupBy("note_id").agg(F.max_by(F.struct(*[c for c in current.columns if c != "note_id"]),
+                                                F.struct("revision", "__stored")).alias("r"))
+    return best.select("note_id", "r.*")
+
+
+def upsert_masked_notes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep a masked notes table with each note's latest revision, merging batches split by loaded_at day.
+
+    The table is copy-on-write: each merge writes a new version folder. The day batches are merged in one step
+    (equal to merging them day by day, see ``merge_latest_revisions``), then the last day's batch is merged again
+    to show a re-run changes nothing.
+    """
+    target = target or shared_dir(spark, "masked_latest")
+    notes = read_table(spark, data_dir, "notes").select(*NOTE_COLS, "loaded_at")
+    masked_rows = masked(spans_of(E.with_registry(T.distinct_revisions(notes), read_table(spark, data_dir,
+                                                                                              "patients"))))
+    batch = masked_rows.select("note_id", "revision", "patient_id", "masked_text",
+                               F.size("regions").cast("int").alias("n_entities"), "loaded_at",
+                               F.to_date("loaded_at").alias("load_day"))
+    empty = spark.createDataFrame([], UPSERT_SCHEMA)
+    write_table(merge_latest_revisions(empty, batch.drop("load_day")), f"{target}/v1")
+    v1 = spark.read.schema(UPSERT_SCHEMA).parquet(f"{target}/v1")
+    last_day = batch.agg(F.max("load_day")).first()[0]
+    rerun = batch.filter(F.col("load_day") == F.lit(last_day)).drop("load_day")
+    write_table(merge_latest_revisions(v1, rerun), f"{target}/v2")
+    return spark.read.schema(UPSERT_SCHEMA).parquet(f"{target}/v2")

@@ -14,13 +14,15 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "veil") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "veil",
+                  memory: str = "8g") -> SparkSession:
     """A local session configured like the cluster jobs expect (used by scripts and tests)."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
