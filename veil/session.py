@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The non-empty filter Spark infers for explode gets pushed below the projections that build annotation arrays,
+    # copying those arrays into per-element lambdas (quadratic work). Exploding an empty array yields no rows anyway.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate",
 }
 
 
