@@ -2,8 +2,8 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Each window of a text (a word between
 two copies of a fixed carrier phrase) is compressed with both, and its gain is the length with the ordinary dictionary less the length
-with the toxic one. The document's largest gain becomes a probability by calibration on labelled texts that the
-dictionaries have not seen; the threshold for "toxic" is where that passes one half.
+with the toxic one. The sum of the two largest gains among a document's distinct windows becomes a probability by
+calibration on labelled texts that the dictionaries have not seen; the threshold for "toxic" is where that passes one half.
 
 Most of a toxic text is ordinary. So a dictionary holds the word beginnings typical of its class, each behind the
 carrier: for toxic text those in at least ``MIN_SHARE`` of the toxic documents and there significantly more often than in
@@ -18,6 +18,7 @@ all scores are 0.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -45,7 +46,7 @@ def beginnings(words: list[str]) -> set[str]:
     return {word[:n] for word in set(words) for n in range(min(4, len(word)), len(word) + 1)}
 
 
-def train_dictionary(found: Counter, chosen: list[str], size: int = 32_768) -> bytes:
+def train_dictionary(found: Counter, chosen: list[str], size: int = 131_072) -> bytes:
     """Dictionary content of the ``chosen`` beginnings, most frequent last, without those that nearly always go on."""
     longer = Counter()
     for text in chosen:
@@ -57,14 +58,19 @@ def train_dictionary(found: Counter, chosen: list[str], size: int = 32_768) -> b
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """Settings for windows of a few bytes: a search for the longest match, and no header field that varies."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_BTLAZY2, min_match=4, search_log=7, window_log=17, hash_log=12, chain_log=15,
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=4, search_log=7, window_log=18, hash_log=14, chain_log=16,
         write_content_size=False, write_checksum=False, write_dict_id=False)
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(
         dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def evidence(tokens: list[str], known: Remembered) -> int:
+    """The two largest gains among the distinct ``tokens``, added up."""
+    return sum(heapq.nlargest(2, map(known.__getitem__, set(tokens))))
+
+
 class ToxicityModel:
-    """Both dictionaries and the probability that belongs to each gain."""
+    """Both dictionaries and the probability that belongs to each sum of gains."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
         """Fit on texts of both classes: two thirds for the dictionaries, the rest for calibration."""
@@ -90,14 +96,14 @@ class ToxicityModel:
         self.calibrate(*rest)
 
     def calibrate(self, toxic: list[list[str]], ordinary: list[list[str]]) -> None:
-        """Set ``scores[g]``: the share of toxic texts among those with largest gain g, made never to fall with g."""
+        """Set ``scores[g]``: the share of toxic texts among those whose gains add up to g, made never to fall with g."""
         known = Remembered(self.gains)
-        largest = []
+        sums = []
         for group in (toxic, ordinary):
             known.learn(group)
-            largest.append([max(map(known.__getitem__, words), default=0) for words in group])
-        top = max(map(max, largest))
-        counts = [np.bincount(gains, minlength=top + 1) / len(gains) for gains in largest]
+            sums.append([evidence(words, known) for words in group])
+        top = max(map(max, sums))
+        counts = [np.bincount(gains, minlength=top + 1) / len(gains) for gains in sums]
         # Pool neighbouring gains until the toxic share rises from pool to pool.
         pools: list[list[float]] = []
         for share_toxic, share_ordinary in zip(*counts):
@@ -127,8 +133,7 @@ class ToxicityModel:
             return [float(self.scores[0])] * len(texts)
         split = [text.split() for text in texts]
         known.learn(split)
-        return [float(self.scores[min(max(map(known.__getitem__, tokens), default=0), len(self.scores) - 1)])
-                for tokens in split]
+        return [float(self.scores[min(evidence(tokens, known), len(self.scores) - 1)]) for tokens in split]
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Broadcast:
