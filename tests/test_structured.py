@@ -42,7 +42,7 @@ def test_surrogates_match_python_and_are_distinct(spark, small_dir):
 
 def test_deidentify_encounters_columns(spark, small_dir, tmp_path):
     df = S.deidentify_encounters(spark, small_dir, KEY, out_path=str(tmp_path / "enc"))
-    assert df.columns == ["encounter_id", "row_source_id", "patient_id", "admit_ts", "discharge_ts",
+    assert df.columns == ["row_source_id", "encounter_id", "patient_id", "admit_ts", "discharge_ts",
                           "event_type_code", "facility", "diagnosis_code", "total_charge"]
     src = spark.read.parquet(f"{small_dir}/encounters.parquet")
     assert df.count() == src.count()

@@ -180,3 +180,10 @@ def test_lines_roundtrip(spark, tmp_path):
     rows = N.clean_note_lines(spark, str(folder)).collect()
     got = sorted((r.file_name, r.line_no, r.line) for r in rows)
     assert got == [("1-1.txt", 1, "first line"), ("1-1.txt", 3, "third"), ("1-1.txt", 4, "last")]
+
+
+def test_long_joined_token(spark):
+    """A token of very many joined parts is still one token."""
+    text = "-".join(["a"] * 50_000)
+    tokens = T.tokenize(T.split_sentences(spark.createDataFrame([(1, 1, text)], SCHEMA))).collect()
+    assert [r["token"] for r in tokens] == [text]

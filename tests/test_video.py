@@ -48,3 +48,11 @@ def test_hygiene_flags_repeats(spark, small_dir):
     det = spark.read.parquet(f"{small_dir}/detections.parquet")
     repeated = det.groupBy("detection_id").count().filter(F.col("count") > 1).count()
     assert h.filter(F.col("problem") == "REPEATED").count() == repeated
+
+
+def test_coverage_counts_the_blanked_pixels(spark, small_dir):
+    blanked = V.redact_frames(spark, small_dir).groupBy("video_id").agg(F.sum("n_zeroed_pixels").alias("n")).collect()
+    sizes = {r["video_id"]: r["n"] for r in spark.read.parquet(f"{small_dir}/frames.parquet").groupBy("video_id").agg(
+        F.sum(F.col("width") * F.col("height")).alias("n")).collect()}
+    found = {r["video_id"]: r["zeroed_share"] for r in V.video_redaction_coverage(spark, small_dir).collect()}
+    assert found == {r["video_id"]: r["n"] / sizes[r["video_id"]] for r in blanked}

@@ -64,6 +64,7 @@ SENTENCE = (
     rf"(?:[.!?]{WS}++|{WS_NO_LF}*+\n{WS}*+|{WS}++\z|\z)"
 )
 
-# Pieces of a sentence that cover it without gaps: tokens, whitespace runs, and single other characters.
-TOKEN = rf"{WORD_CHAR}+(?:[/-]{WORD_CHAR}+)*"
+# Pieces of a sentence that cover it without gaps: tokens, whitespace runs, and single other characters. The joined
+# parts are matched possessively, so a token of any length needs no stack.
+TOKEN = rf"{WORD_CHAR}+(?:[/-]{WORD_CHAR}+)*+"
 TOKEN_OR_SPACE = rf"{TOKEN}|{WS}+|{NON_WS}"

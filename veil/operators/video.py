@@ -75,6 +75,18 @@ def blank_boxes(pixels: pd.Series, width: pd.Series, height: pd.Series, channels
     return pd.DataFrame({"pixels": out_pixels, "n_zeroed_pixels": out_counts})
 
 
+@pandas_udf(IntegerType())
+def covered_pixels(width: pd.Series, height: pd.Series, boxes: pd.Series) -> pd.Series:
+    """How many pixels of a frame lie inside its boxes, each counted once."""
+    counts = []
+    for w, h, found in zip(width, height, boxes):
+        mask = np.zeros((int(h), int(w)), dtype=bool)
+        for b in found:
+            mask[b["y0"]:b["y1"], b["x0"]:b["x1"]] = True
+        counts.append(int(mask.sum()))
+    return pd.Series(counts, dtype="int32")
+
+
 def redact(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     """Frames with their boxes blanked; frames without boxes pass through byte for byte."""
     j = frames.join(boxes.select("video_id", "frame_idx", "boxes"), ["video_id", "frame_idx"], "left")

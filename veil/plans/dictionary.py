@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veil.functions.rules import normalize_tag
 from veil.operators import dictionary as D
-from veil.session import shared_dir
+from veil.session import path_exists, shared_dir
 from veil.sources import read_table, write_table
 
 DELIVERED_TABLES = ["encounters", "patients", "notes"]
@@ -154,11 +154,10 @@ def publish_version(spark: SparkSession, store: str, source: str, version: int,
     A version at or below the last applied one changes nothing; returns whether it was applied.
     """
     applied_path = f"{store}/applied"
-    try:
+    last = None
+    if path_exists(spark, applied_path):
         applied = spark.read.parquet(applied_path).filter(F.col("source") == source)
         last = applied.agg(F.max("dict_version")).first()[0]
-    except Exception:  # the record does not exist before the first publish
-        last = None
     if last is not None and version <= last:
         return False
     if last is None:

@@ -63,7 +63,9 @@ def video_redaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "frames")
     keys = frame_keys(frames)
     boxes = V.frame_boxes(keys, V.usable_detections(read_table(spark, data_dir, "detections")))
-    red = V.redact(frames, boxes).select("video_id", "width", "height", "n_zeroed_pixels")
+    red = keys.join(boxes, ["video_id", "frame_idx"], "left").select(
+        "video_id", "width", "height", F.when(F.col("boxes").isNull(), 0).otherwise(V.covered_pixels(
+            "width", "height", F.coalesce("boxes", F.array().cast(V.BOX_TYPE)))).alias("n_zeroed_pixels"))
     per_video = red.groupBy("video_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_frames"),
         F.count_if(F.col("n_zeroed_pixels") > 0).cast("int").alias("n_frames_redacted"),

@@ -36,16 +36,26 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the cluster's checkpoint directory.
 
     The checkpoint directory is read from ``spark.checkpoint.dir`` (a shared file system on a cluster). When the
-    setting is absent, as in a local run, a folder under the system temporary directory is set as the default.
+    setting is absent in a local session, a folder under the system temporary directory is set as the default. On a
+    cluster that is an error, since executors would each write to a disk of their own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"veil-checkpoints-{uuid.uuid4().hex[:8]}")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system. A failing file system raises an error instead of answering no."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a directory, reusing ``spark.checkpoint.dir`` when set."""
     base = spark.conf.get("spark.checkpoint.dir", None)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veil.session import path_exists
+
 
 def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> None:
@@ -31,8 +33,7 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
     """All committed batches of a sink (optionally only those before ``before``); empty when none exist."""
-    try:
-        df = spark.read.schema(schema + ", batch_id BIGINT").parquet(sink)
-    except Exception:  # the sink has no batch yet
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
+    df = spark.read.schema(schema + ", batch_id BIGINT").parquet(sink)
     return df if before is None else df.filter(F.col("batch_id") < before)
