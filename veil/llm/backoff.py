@@ -68,7 +68,7 @@ class Block:
             context = others[0] if n == 1 else np.concatenate([[0.0], others[n - 1][:-1]])
             seen = self.whole[n] & (others[n] > 0)
             score[seen] = BACKOFF ** (highest[seen] - n) * others[n][seen] / context[seen]
-        return np.bincount(self.document, np.log(score), len(self.sizes))
+        return np.bincount(self.document, np.log(score), len(self.sizes)).astype(float)
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:

@@ -35,6 +35,8 @@ def n_grams(word: str, n: int) -> list[str]:
 
 def log_shares(counts: np.ndarray) -> np.ndarray:
     """Log frequency of each row's entry per language, shifted so that the most likely language has 0."""
+    if not counts.size:
+        return counts.astype("<f4")
     logs = np.log((counts + 0.1) / (counts + 0.1).sum(axis=0))
     return (logs - logs.max(axis=1, keepdims=True)).astype("<f4")
 
