@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable, Hashable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -99,6 +100,41 @@ def joined_values(texts: list[str], known: Remembered) -> list[bytes]:
     return [b"".join(map(known.__getitem__, found)) for found in keys]
 
 
+def byte_characters() -> list[str]:
+    """The character by which byte-level vocabularies write each byte: printable ones as themselves, others from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(hidden)) for b in range(256)]
+
+
+def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
+    """The token ids of each piece, equal to those of ``tokenizer.encode``.
+
+    Most pieces are a Latin word, some with punctuation behind it. The tokenizers' patterns make each of the two one unit, so
+    the model can merge them directly; only the other pieces need the tokenizer's normalizer and pattern.
+    """
+    table, tokenize = dict(enumerate(byte_characters())), tokenizer.model.tokenize
+    lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    marks: dict[str, list[int]] = {"": []}
+    found: list[list[int] | None] = []
+    for piece in pieces:
+        word = piece.rstrip(punctuation)
+        after = piece[len(word):]
+        if lower:
+            word = word.lower()
+        # Letters below U+0250 are the same in every Unicode version and normal form.
+        if not word.removeprefix(" ").isalpha() or not (word.isascii() or max(word) < "\u0250"):
+            found.append(None)
+            continue
+        if after not in marks:
+            marks[after] = [token.id for token in tokenize(after)]
+        unit = word.replace(" ", table[32]) if word.isascii() else word.encode().decode("latin-1").translate(table)
+        found.append([token.id for token in tokenize(unit)] + marks[after])
+    others = [piece for piece, ids in zip(pieces, found) if ids is None]
+    encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+    return [next(encoded).ids if ids is None else ids for ids in found]
+
+
 def id_bytes(tokenizer: Tokenizer, pieces: list[str], dtype: str = "<u4") -> list[bytes]:
     """The token ids of each piece as one byte string of unsigned integers."""
-    return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return [np.array(ids, dtype).tobytes() for ids in piece_ids(tokenizer, pieces)]

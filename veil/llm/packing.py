@@ -93,7 +93,9 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, costs: t
 
 def with_lengths(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens)`` of ``docs``, with one more token for the end of each document that has any."""
-    counted = docs.select("doc_id", token_count("text", path or tokenizer_path("word_bpe_49k.json")).alias("n"))
+    # Only texts beyond a million characters need chunks: below that, remembered words are cheaper.
+    count = token_count("text", path or tokenizer_path("word_bpe_49k.json"), chunk=1 << 20)
+    counted = docs.select("doc_id", count.alias("n"))
     return counted.select("doc_id", F.when(F.col("n") > 0, F.col("n") + 1).otherwise(0).alias("n_tokens"))
 
 

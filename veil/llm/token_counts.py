@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Encoding, Tokenizer
 
-from veil.llm.encoding import Remembered, load_tokenizer, text_slices, tokenizer_path, words
+from veil.llm.encoding import Remembered, load_tokenizer, piece_ids, text_slices, tokenizer_path, words
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -83,7 +83,7 @@ def token_count(text: Column | str, path: str, chunk: int = CHUNK_CHARS, overlap
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load_tokenizer(path)
-        known = Remembered(lambda new: [len(e) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        known = Remembered(lambda new: list(map(len, piece_ids(tokenizer, new))))
         for texts in batches:
             counts = []
             for part in text_slices(texts.tolist()):

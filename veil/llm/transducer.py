@@ -25,8 +25,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm.encoding import (Remembered, id_bytes, joined_values, load_tokenizer, piece_keys, piece_text, text_slices,
-                               tokenizer_path)
+from veil.llm.encoding import (Remembered, byte_characters, id_bytes, joined_values, load_tokenizer, piece_keys,
+                               piece_text, text_slices, tokenizer_path)
 
 LEXICON_SIZE = 65_536
 
@@ -175,10 +175,7 @@ def encode(text: Column | str, path: str, lexicon: str) -> Column:
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> pa.Array:
     """The bytes each id stands for, and an empty entry behind the last for ids outside the vocabulary."""
-    # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(printable)]
-    value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    value = {character: b for b, character in enumerate(byte_characters())}
     vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
     table = [b""] * (max(vocabulary.values()) + 2)
     for token, index in vocabulary.items():
