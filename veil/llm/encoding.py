@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 from string import punctuation
 
 import numpy as np
@@ -107,29 +108,48 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(hidden)) for b in range(256)]
 
 
-def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
+class MergedUnits(dict):
+    """Token ids of single units, merged by a tokenizer's model when first asked for; forgotten together beyond ``limit``."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 700_000):
+        super().__init__()
+        self.tokenize, self.limit = tokenizer.model.tokenize, limit
+        self.characters = dict(enumerate(byte_characters()))
+
+    def __missing__(self, unit: str) -> tuple[int, ...]:
+        if len(self) >= self.limit:
+            self.clear()
+        written = (unit.replace(" ", self.characters[32]) if unit.isascii()
+                   else unit.encode().decode("latin-1").translate(self.characters))
+        ids = self[unit] = tuple([token.id for token in self.tokenize(written)])
+        return ids
+
+
+@lru_cache(maxsize=4)
+def merged_units(tokenizer: Tokenizer) -> MergedUnits:
+    """The units that this worker process has merged so far."""
+    return MergedUnits(tokenizer)
+
+
+def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[Sequence[int]]:
     """The token ids of each piece, equal to those of ``tokenizer.encode``.
 
     Most pieces are a Latin word, some with punctuation behind it. The tokenizers' patterns make each of the two one unit, so
     the model can merge them directly; only the other pieces need the tokenizer's normalizer and pattern.
     """
-    table, tokenize = dict(enumerate(byte_characters())), tokenizer.model.tokenize
+    units = merged_units(tokenizer)
     lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-    marks: dict[str, list[int]] = {"": []}
-    found: list[list[int] | None] = []
+    found: list[Sequence[int] | None] = []
     for piece in pieces:
         word = piece.rstrip(punctuation)
         after = piece[len(word):]
         if lower:
             word = word.lower()
         # Letters below U+0250 are the same in every Unicode version and normal form.
-        if not word.removeprefix(" ").isalpha() or not (word.isascii() or max(word) < "\u0250"):
+        if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0250"):
+            found.append(units[word] + units[after] if after else units[word])
+        else:
             found.append(None)
-            continue
-        if after not in marks:
-            marks[after] = [token.id for token in tokenize(after)]
-        unit = word.replace(" ", table[32]) if word.isascii() else word.encode().decode("latin-1").translate(table)
-        found.append([token.id for token in tokenize(unit)] + marks[after])
     others = [piece for piece, ids in zip(pieces, found) if ids is None]
     encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
     return [next(encoded).ids if ids is None else ids for ids in found]
@@ -137,4 +157,7 @@ def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
 
 def id_bytes(tokenizer: Tokenizer, pieces: list[str], dtype: str = "<u4") -> list[bytes]:
     """The token ids of each piece as one byte string of unsigned integers."""
-    return [np.array(ids, dtype).tobytes() for ids in piece_ids(tokenizer, pieces)]
+    found, size = piece_ids(tokenizer, pieces), np.dtype(dtype).itemsize
+    data = np.fromiter(chain.from_iterable(found), dtype).tobytes()
+    ends = [0, *accumulate(len(ids) * size for ids in found)]
+    return [data[begin:end] for begin, end in pairwise(ends)]

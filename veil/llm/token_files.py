@@ -42,7 +42,10 @@ def id_type(path: str) -> np.dtype:
 
 def train_dictionary(docs: DataFrame, path: str, end_id: int) -> bytes:
     """A dictionary for short documents, from at most ``SAMPLE_DOCS`` of up to ``SAMPLE_CHARS`` characters."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text", F.xxhash64("text").alias("order"))
+    # About four times as many are drawn as are kept, so that what reaches the driver does not grow with the table.
+    share = max(1, docs.count() // (4 * SAMPLE_DOCS))
+    drawn = docs.withColumn("order", F.xxhash64("doc_id", "text")).where(F.pmod("order", F.lit(share)) == 0)
+    short = drawn.where(F.length("text").between(1, SAMPLE_CHARS))
     texts = [row["text"] for row in short.orderBy("order", "text").limit(SAMPLE_DOCS).collect()]
     dtype = id_type(path)
     end = np.array([end_id], dtype).tobytes()
