@@ -111,7 +111,7 @@ def byte_characters() -> list[str]:
 class MergedUnits(dict):
     """Token ids of single units, merged by a tokenizer's model when first asked for; forgotten together beyond ``limit``."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 700_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         self.tokenize, self.limit = tokenizer.model.tokenize, limit
         self.characters = dict(enumerate(byte_characters()))
