@@ -11,6 +11,7 @@ The helpers add columns stage by stage. An array that a lambda reads element by
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def _tmp(prefix: str) -> str:
     return f"__{prefix}_{next(_ids)}"
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once per row however many elements' lambdas read it.
+
+    The optimizer may move a column's expression into the lambdas that read the column. A lambda variable stays put.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def prefix_sum(values: Column) -> Column:
     """Inclusive running sum of an integer array column, in O(n log n) work per row.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veil.functions.arrays import SPAN_TYPE, literal_word_pattern, with_matches, with_pieces
+from veil.functions.arrays import SPAN_TYPE, literal_word_pattern, with_matches, with_pieces, with_value
 from veil.functions.patterns import NOTE_RULES, REGISTRY_RULES, TOKEN_OR_SPACE, WS
 
 REGISTRY_COLS = ["first_name", "last_name", "mrn", "city", "zip5"]
@@ -81,11 +81,11 @@ def with_sentence_tokens(df: DataFrame, sentence_col: str, start_col: str, out:
 
 def chosen_spans(tokens: Column, spans: Column) -> Column:
     """Per token, the overlapping span that starts first, then is longest, then has the smallest label (or null)."""
-    return F.transform(
+    return with_value(spans, lambda found: F.transform(
         tokens,
         lambda t: F.array_min(
             F.transform(
-                F.filter(spans, lambda s: (s["start_pos"] < t["end_pos"]) & (t["start_pos"] < s["end_pos"])),
+                F.filter(found, lambda s: (s["start_pos"] < t["end_pos"]) & (t["start_pos"] < s["end_pos"])),
                 lambda s: F.struct(
                     s["start_pos"].alias("start_pos"),
                     (s["start_pos"] - s["end_pos"]).alias("neg_len"),
@@ -93,7 +93,7 @@ def chosen_spans(tokens: Column, spans: Column) -> Column:
                 ),
             )
         ),
-    )
+    ))
 
 
 def bio_tags(choices: Column) -> Column:
@@ -111,6 +111,20 @@ def bio_tags(choices: Column) -> Column:
     )
 
 
+def note_tags(tokens: Column, spans: Column) -> Column:
+    """BIO tags of a whole note's tokens, from the spans chosen for them; no tag continues past its sentence."""
+
+    def tags(note: Column) -> Column:
+        def continues(c: Column, i: Column) -> Column:
+            same_sentence = F.get(note["tokens"], i - 1)["sentence_idx"] == F.get(note["tokens"], i)["sentence_idx"]
+            return (i > 0) & F.coalesce((F.get(note["choices"], i - 1) == c) & same_sentence, F.lit(False))
+
+        return F.transform(note["choices"], lambda c, i: F.when(c.isNull(), F.lit("O")).otherwise(
+            F.concat(F.when(continues(c, i), F.lit("I-")).otherwise(F.lit("B-")), c["label"])))
+
+    return with_value(F.struct(chosen_spans(tokens, spans).alias("choices"), tokens.alias("tokens")), tags)
+
+
 def tag_label(tag: Column) -> Column:
     """The label of a 'B-x' / 'I-x' tag; null for 'O'."""
     return F.when(tag == "O", F.lit(None).cast("string")).otherwise(F.substring(tag, 3, 1 << 20))
