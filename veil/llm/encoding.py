@@ -109,35 +109,27 @@ def byte_characters() -> list[str]:
 
 
 class MergedUnits(dict):
-    """Token ids of single units, merged by a tokenizer's model when first asked for; forgotten together beyond ``limit``."""
+    """Token ids of single units, merged by a tokenizer's model when first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenize, self.limit = tokenizer.model.tokenize, limit
+        self.tokenize = tokenizer.model.tokenize
         self.characters = dict(enumerate(byte_characters()))
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
         written = (unit.replace(" ", self.characters[32]) if unit.isascii()
                    else unit.encode().decode("latin-1").translate(self.characters))
         ids = self[unit] = tuple([token.id for token in self.tokenize(written)])
         return ids
 
 
-@lru_cache(maxsize=4)
-def merged_units(tokenizer: Tokenizer) -> MergedUnits:
-    """The units that this worker process has merged so far."""
-    return MergedUnits(tokenizer)
-
-
 def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[Sequence[int]]:
     """The token ids of each piece, equal to those of ``tokenizer.encode``.
 
     Most pieces are a Latin word, some with punctuation behind it. The tokenizers' patterns make each of the two one unit, so
     the model can merge them directly; only the other pieces need the tokenizer's normalizer and pattern.
     """
-    units = merged_units(tokenizer)
+    units = MergedUnits(tokenizer)
     lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
     found: list[Sequence[int] | None] = []
     for piece in pieces:
