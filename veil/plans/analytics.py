@@ -140,10 +140,10 @@ def patient_record_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_documents_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask e-mail addresses, phone numbers, IP addresses and card numbers in web documents with '****'."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    pattern = F.lit(DOCUMENT_PATTERN)
-    return docs.select(
+    # The text between the matches gives both results from one scan.
+    parts = docs.select("doc_id", F.split("text", F.lit(DOCUMENT_PATTERN), -1).alias("parts"))
+    return parts.select(
         "doc_id",
-        F.regexp_replace("text", pattern, F.lit("****")).alias("masked_text"),
-        F.coalesce(F.size(F.regexp_extract_all("text", pattern, F.lit(0))), F.lit(0)).cast("int")
-        .alias("n_entities"),
+        F.array_join("parts", "****").alias("masked_text"),
+        F.when(F.col("parts").isNull(), 0).otherwise(F.size("parts") - 1).cast("int").alias("n_entities"),
     )

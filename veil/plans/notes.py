@@ -40,7 +40,7 @@ def spans_of(notes: DataFrame) -> DataFrame:
 def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier spans of every non-empty note revision, labelled DATE, PHONE, EMAIL, ID, AGE, NAME or LOCATION."""
     df = notes_with_spans(spark, data_dir).filter(F.length("text") > 0)
-    return E.explode_spans(df).dropDuplicates(KEY + ["start_pos", "end_pos", "label"])
+    return E.explode_spans(df)
 
 
 def masked(df: DataFrame, char: str = "*", length: int | None = 4) -> DataFrame:
