@@ -131,6 +131,8 @@ def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[Sequence[int]]:
     """
     units = MergedUnits(tokenizer)
     lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    # A leading space is part of the unit only where the vocabulary keeps white space.
+    space = " " if tokenizer.encode(" ", add_special_tokens=False).ids else ""
     found: list[Sequence[int] | None] = []
     for piece in pieces:
         word = piece.rstrip(punctuation)
@@ -138,7 +140,7 @@ def piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> list[Sequence[int]]:
         if lower:
             word = word.lower()
         # Letters below U+0250 are the same in every Unicode version and normal form.
-        if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0250"):
+        if word.removeprefix(space).isalpha() and (word.isascii() or max(word) < "\u0250"):
             found.append(units[word] + units[after] if after else units[word])
         else:
             found.append(None)
