@@ -101,12 +101,20 @@ def test_backoff_scores_are_the_same_in_any_blocks(docs, empty):
 
 def test_backoff_score_by_hand(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "a b d a"), (3, None)], "doc_id long, text string")
-    found = {r["doc_id"]: r["log_score"] for r in backoff.backoff_scores(docs).collect()}
+    found = {r["doc_id"]: r["log_score"] for r in backoff.backoff_scores(docs, order=2).collect()}
     # Document 1 against "a b d a": a has 2 of 4 words, "a b" follows 1 of 2 a, and c is new.
     assert np.isclose(found[1], np.log(2 / 4) + np.log(1 / 2) + np.log(0.4 * 0.4 / 4))
     assert found[3] == 0
 
 
+def test_backoff_scores_read_two_words_of_context(spark, tmp_path):
+    texts = [(1, "a b c"), (2, "a b c x b d x b d")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["log_score"] for r in backoff.score_documents(spark, str(tmp_path)).collect()}
+    # In document 2, c always follows "a b", but only one b of three.
+    assert np.isclose(found[1], np.log(1 / 9) + np.log(1 / 1) + np.log(1 / 1))
+
+
 def test_token_counts(docs, empty):
     tokenizer = library("word_bpe_49k.json")
     path = tokenizer_path("word_bpe_49k.json")

@@ -7,7 +7,8 @@ document's own n-grams never speak for it. Its score is the sum of the logarithm
 The tables are joined in packed form. Documents are dealt into blocks of about ``BLOCK_CHARS`` characters. A block sends
 each of its distinct n-grams once, with its count, to the table partition that the n-gram's hash names. There the counts
 of all blocks are added up and joined to what each block has sent, and the sums return to the block. So an n-gram that
-every document holds costs one number per block, not one per document.
+every document holds costs one number per block, not one per document. Keys travel in ascending order as differences, and
+all numbers compressed by byte position, since their high bytes are mostly zero.
 
 Null, empty and wordless texts have 0 words and score 0. Repeated rows count as documents of their own. Null ids are kept.
 Other columns are not read.
@@ -19,19 +20,31 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.llm.encoding import text_slices
 from veil.llm.ngrams import n_gram_hashes, remembered_hashes, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_CHARS = 4_000_000
 BLOCKS_PER_BUCKET = 4
 SPACE = 2 ** 64
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers without loss: all their first bytes, then all second bytes and so on, compressed."""
+    return zstandard.compress(numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The numbers that ``packed`` was given, of type ``kind``."""
+    places = np.frombuffer(zstandard.decompress(data), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 class Block:
     """The n-grams of a list of texts: every word's position in them, for each order up to ``order``."""
 
@@ -86,22 +99,22 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK
         full = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
         return pa.table({
             "bucket": pa.array(full, pa.int64()), "block": pa.array([group["block"][0].as_py()] * len(full), pa.int64()),
-            "keys": pa.array([block.keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-            "counts": pa.array([block.counts[cuts[i]:cuts[i + 1]].astype("<u4").tobytes() for i in full], pa.binary())})
+            "keys": pa.array([packed(np.diff(block.keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
+            "counts": pa.array([packed(block.counts[cuts[i]:cuts[i + 1]].astype("<u4")) for i in full], pa.binary())})
 
     def add(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(part.as_py(), "<u8") for part in group["keys"]]
-        counts = np.concatenate([np.frombuffer(part.as_py(), "<u4") for part in group["counts"]])
+        keys = [np.cumsum(unpacked(part.as_py(), "<u8"), dtype="<u8") for part in group["keys"]]
+        counts = np.concatenate([unpacked(part.as_py(), "<u4") for part in group["counts"]])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts)[place].astype("<i8")
         parts = np.split(totals, np.cumsum([len(part) for part in keys])[:-1])
         return pa.table({"bucket": group["bucket"], "block": group["block"],
-                         "totals": pa.array([part.tobytes() for part in parts], pa.binary())})
+                         "totals": pa.array([packed(part) for part in parts], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(texts["text"].to_pylist(), order)
         answers = answers.sort_by("bucket")
-        totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), "<i8")
+        totals = np.concatenate([np.empty(0, "<i8"), *(unpacked(part.as_py(), "<i8") for part in answers["totals"])])
         return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(block.sizes), "log_score": pa.array(block.scores(totals))})
 
     sent = placed.groupBy("block").applyInArrow(count, "bucket long, block long, keys binary, counts binary")
