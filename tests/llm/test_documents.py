@@ -226,6 +226,14 @@ def test_toxicity_held_out():
     assert toxicity.ToxicityModel([], ordinary).score(["x", ""], known) == [0.0, 0.0]
 
 
+def test_toxicity_of_weak_evidence_follows_the_share_of_all_labels(spark):
+    # Made-up insult in every other toxic text; one text of ten is toxic, but the samples of both classes are equally large.
+    texts = [(i, " ".join(prose(20) + ["grobnik"] * (i % 20 == 0)), int(i % 10 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class=150).value
+    assert model.score([" ".join(prose(20))], Remembered(model.gains))[0] < 0.12
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

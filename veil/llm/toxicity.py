@@ -11,7 +11,8 @@ others, for ordinary text the most frequent ones. The carrier keeps so short an
 and lets carrier and word match as one sequence, so that a gain counts the characters that only toxic text explains.
 
 The classifier is fitted on a sample: at most ``PER_CLASS`` labelled documents of each class, none over
-``SAMPLE_CHARS`` characters. Scoring reads whole texts of any length. Null and empty texts get the score of the smallest
+``SAMPLE_CHARS`` characters. How common toxic texts are is counted over all labels, so probabilities don't depend on the
+size of the table. Scoring reads whole texts of any length. Null and empty texts get the score of the smallest
 gain. Repeated label rows count once, and a document labelled both ways counts as toxic. Without labels of both classes
 all scores are 0.
 """
@@ -72,8 +73,11 @@ def evidence(tokens: list[str], known: Remembered) -> int:
 class ToxicityModel:
     """Both dictionaries and the probability that belongs to each sum of gains."""
 
-    def __init__(self, toxic: list[str], ordinary: list[str]):
-        """Fit on texts of both classes: two thirds for the dictionaries, the rest for calibration."""
+    def __init__(self, toxic: list[str], ordinary: list[str], prior: float | None = None):
+        """Fit on texts of both classes: two thirds for the dictionaries, the rest for calibration.
+
+        ``prior``: the share of toxic texts where the samples come from, by default their share in the samples.
+        """
         self.scores = np.zeros(1)
         toxic, ordinary = list(dict.fromkeys(toxic)), list(dict.fromkeys(ordinary))
         if not toxic or not ordinary:
@@ -93,9 +97,9 @@ class ToxicityModel:
         toxic_texts = set(typical)
         usual = [t for t, n in found[1].most_common(4000) if t not in toxic_texts]
         self.dictionaries = [train_dictionary(counts, texts) for counts, texts in zip(found, (typical, usual))]
-        self.calibrate(*rest)
+        self.calibrate(*rest, len(toxic) / (len(toxic) + len(ordinary)) if prior is None else prior)
 
-    def calibrate(self, toxic: list[list[str]], ordinary: list[list[str]]) -> None:
+    def calibrate(self, toxic: list[list[str]], ordinary: list[list[str]], prior: float) -> None:
         """Set ``scores[g]``: the share of toxic texts among those whose gains add up to g, made never to fall with g."""
         known = Remembered(self.gains)
         sums = []
@@ -111,7 +115,6 @@ class ToxicityModel:
             while len(pools) > 1 and pools[-1][0] * pools[-2][1] <= pools[-2][0] * pools[-1][1]:
                 last = pools.pop()
                 pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-        prior = len(toxic) / (len(toxic) + len(ordinary))
         self.scores = np.concatenate([
             np.full(int(width), prior * t / (prior * t + (1 - prior) * o)) for t, o, width in pools])
 
@@ -140,13 +143,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = PER_
     """A model for ``toxicity_of`` from ``labels (doc_id, toxic)`` and the texts of ``docs``."""
     labelled = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
+    prior = labelled.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
     groups = []
     for value in (1, 0):
         # A few thousand ids, so the documents stay where they are.
         chosen = labelled.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text")
         groups.append(rows.toPandas().sort_values(["doc_id", "text"])["text"].tolist())
-    return docs.sparkSession.sparkContext.broadcast(ToxicityModel(*groups))
+    return docs.sparkSession.sparkContext.broadcast(ToxicityModel(*groups, prior))
 
 
 def toxicity_of(text: Column | str, model: Broadcast) -> Column:
