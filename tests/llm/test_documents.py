@@ -234,6 +234,20 @@ def test_toxicity_of_weak_evidence_follows_the_share_of_all_labels(spark):
     assert model.score([" ".join(prose(20))], Remembered(model.gains))[0] < 0.12
 
 
+def test_toxicity_counts_distinct_words():
+    # Made-up insults.
+    model = toxicity.ToxicityModel([" ".join(prose(20) + ["grobnik", "vorpalent"]) for _ in range(200)],
+                                   [" ".join(prose(20)) for _ in range(200)])
+    known = Remembered(model.gains)
+
+    def evidence(text: str) -> int:
+        known.learn([text.split()])
+        return toxicity.evidence(text.split(), known)
+
+    assert evidence("Grobnik grobnik, (grobnik)") == evidence("grobnik") > 0
+    assert evidence("grobnik,vorpalent") == evidence("grobnik vorpalent") > evidence("grobnik")
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Each window of a text (a word between
 two copies of a fixed carrier phrase) is compressed with both, and its gain is the length with the ordinary dictionary less the length
-with the toxic one. The sum of the two largest gains among a document's distinct windows becomes a probability by
+with the toxic one. The sum of the two largest gains among a document's distinct lower-case words becomes a probability by
 calibration on labelled texts that the dictionaries have not seen; the threshold for "toxic" is where that passes one half.
 
 Most of a toxic text is ordinary. So a dictionary holds the word beginnings typical of its class, each behind the
@@ -24,6 +24,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -66,8 +67,9 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def evidence(tokens: list[str], known: Remembered) -> int:
-    """The two largest gains among the distinct ``tokens``, added up."""
-    return sum(heapq.nlargest(2, map(known.__getitem__, set(tokens))))
+    """The two largest gains among the distinct words in ``tokens``, added up."""
+    found = set(chain.from_iterable(map(known.__getitem__, set(tokens))))
+    return sum(gain for gain, _ in heapq.nlargest(2, found))
 
 
 class ToxicityModel:
@@ -118,17 +120,17 @@ class ToxicityModel:
         self.scores = np.concatenate([
             np.full(int(width), prior * t / (prior * t + (1 - prior) * o)) for t, o, width in pools])
 
-    def gains(self, tokens: list[str]) -> list[int]:
-        """The largest gain of the words in each run without white space, 0 at least."""
+    def gains(self, tokens: list[str]) -> list[tuple[tuple[int, str], ...]]:
+        """For each run without white space, ``(gain, word)`` of the two distinct words that gain most, if above 0."""
         toxic, ordinary = map(compressor, self.dictionaries)
-        gains = []
-        for token in tokens:
-            best = 0
-            for word in _WORDS.findall(token.lower()):
-                window = f"{CARRIER}{word}{CARRIER}".encode()
-                best = max(best, len(ordinary.compress(window)) - len(toxic.compress(window)))
-            gains.append(best)
-        return gains
+        found = [set(_WORDS.findall(token.lower())) for token in tokens]
+        gains = {}
+        for word in set().union(*found):
+            window = f"{CARRIER}{word}{CARRIER}".encode()
+            gain = len(ordinary.compress(window)) - len(toxic.compress(window))
+            if gain > 0:
+                gains[word] = gain
+        return [tuple(heapq.nlargest(2, ((gains[word], word) for word in words if word in gains))) for words in found]
 
     def score(self, texts: list[str], known: Remembered) -> list[float]:
         """The probability that each text is toxic."""
