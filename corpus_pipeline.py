@@ -14,7 +14,7 @@ from veil.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it."""
+    """Drop documents without any language: no text, no letter in it, or only letters that no known language has."""
     return language.keep_known_languages(docs, language.fit_language_model(spark.read.parquet(f"{sf_dir}/documents.parquet")))
 
 

@@ -209,6 +209,9 @@ def test_languages_held_out(spark):
     rows = spark.createDataFrame([("strongest housing",), ("häuser schwerer",), ("12 !",), (None,), ("",)], "text string")
     assert [r["l"] for r in rows.select(language.language_of("text", model)["lang"].alias("l")).collect()] == ["aa", "bb", "und", "und", "und"]
     assert language.keep_known_languages(rows, model).count() == 2
+    unseen = spark.createDataFrame([("привет мир",), ("привет house",)], "text string")
+    for accepted in (None, ["aa"]):
+        assert [r["text"] for r in language.keep_known_languages(unseen, model, accepted).collect()] == ["привет house"]
     nothing = language.fit_language_model(train.limit(0))
     assert {r["l"] for r in rows.select(language.language_of("text", nothing)["lang"].alias("l")).collect()} == {"und"}
 

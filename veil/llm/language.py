@@ -6,7 +6,8 @@ longest of its n-grams that are known, from five characters down to one. The evi
 
 Training reads a random share of the labelled documents, about ``per_language`` of each language; texts and labels that
 are null are left out. A text that is null or has no letter is ``und`` with score 0. Ties go to the language that comes
-first in the alphabet, as do letters that training never saw. Without any training row every text is ``und``.
+first in the alphabet, as do letters that training never saw; a text of such letters alone is marked as not ``known``.
+Without any training row every text is ``und``.
 """
 
 from __future__ import annotations
@@ -73,30 +74,31 @@ class LanguageModel:
         return [len(self.logs) - 1]
 
     def token_values(self, tokens: list[str]) -> list[bytes]:
-        """For each run without white space: its number of words, then the sum of their evidence per language."""
+        """For each run without white space: its number of words, how many of them have evidence, and its sum per language."""
         found = [_LETTERS.findall(token.lower()) for token in tokens]
         rows = [self.evidence_rows(word) for words in found for word in words]
-        values = np.zeros((len(tokens), len(self.languages) + 1), "<f4")
+        values = np.zeros((len(tokens), len(self.languages) + 2), "<f4")
         if rows:
             sizes = np.fromiter(map(len, rows), int, len(rows))
             sums = np.add.reduceat(self.logs[[row for group in rows for row in group]], np.cumsum(sizes) - sizes)
             token = np.repeat(np.arange(len(tokens)), [len(words) for words in found])
-            np.add.at(values, token, np.column_stack([np.ones(len(rows)), sums / sizes[:, None]]).astype("<f4"))
+            known = [group[0] < len(self.logs) - 1 for group in rows]
+            np.add.at(values, token, np.column_stack([np.ones(len(rows)), known, sums / sizes[:, None]]).astype("<f4"))
         return [row.tobytes() for row in values]
 
-    def classify(self, texts: list[str], known: Remembered) -> list[tuple[str, float]]:
-        """The likeliest language and its probability for each text."""
+    def classify(self, texts: list[str], known: Remembered) -> list[tuple[str, float, bool]]:
+        """For each text, the likeliest language, its probability, and whether any word or n-gram was known."""
         split = [text.split() for text in texts]
         known.learn(split)
         results = []
         for tokens in split:
-            rows = np.frombuffer(b"".join(map(known.__getitem__, tokens)), "<f4").reshape(-1, len(self.languages) + 1)
-            count, *total = rows.sum(axis=0, dtype=float)
+            rows = np.frombuffer(b"".join(map(known.__getitem__, tokens)), "<f4").reshape(-1, len(self.languages) + 2)
+            count, n_known, *total = rows.sum(axis=0, dtype=float)
             if not count or not self.languages:
-                results.append((UNDETERMINED, 0.0))
+                results.append((UNDETERMINED, 0.0, False))
                 continue
             best = int(np.argmax(total))
-            results.append((self.languages[best], float(1 / np.exp(np.array(total) - total[best]).sum())))
+            results.append((self.languages[best], float(1 / np.exp(np.array(total) - total[best]).sum()), n_known > 0))
         return results
 
 
@@ -119,16 +121,16 @@ def fit_language_model(labelled: DataFrame, **sample: int | str) -> Broadcast:
 
 
 def language_of(text: Column | str, model: Broadcast) -> Column:
-    """``struct<lang string, score double>``: the language of a text column and its probability."""
+    """``struct<lang string, score double, known boolean>`` of a text column (see ``LanguageModel.classify``)."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = Remembered(model.value.token_values)
         for texts in batches:
             found = [pair for part in text_slices(texts.tolist()) for pair in model.value.classify(part, known)]
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            yield pd.DataFrame(found, columns=["lang", "score", "known"])
 
     # Not repeated by the optimizer where both a filter and the result use it.
-    return F.pandas_udf(run, "lang string, score double").asNondeterministic()(text)
+    return F.pandas_udf(run, "lang string, score double, known boolean").asNondeterministic()(text)
 
 
 def held_out_rows(remainder: int, folds: int) -> Column:
@@ -146,10 +148,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: Broadcast, accepted: list[str] | None = None) -> DataFrame:
-    """The documents in one of the ``accepted`` languages (default: any language of the model), columns unchanged."""
+    """The documents in one of the ``accepted`` languages (default: any language of the model), columns unchanged.
+
+    Texts without any known word or n-gram have no language.
+    """
     found = "_found_language"
     while found in docs.columns:
         found += "_"
     judged = docs.withColumn(found, language_of("text", model))
-    wanted = F.col(found)["lang"] != UNDETERMINED if accepted is None else F.col(found)["lang"].isin(accepted)
+    lang = F.when(F.col(found)["known"], F.col(found)["lang"]).otherwise(UNDETERMINED)
+    wanted = lang != UNDETERMINED if accepted is None else lang.isin(accepted)
     return judged.where(wanted).drop(found)
