@@ -168,6 +168,15 @@ def test_merkle_trees(spark, docs, empty):
     assert merkle.with_next(empty, ["text"]).count() == 0
 
 
+def test_buckets_of_neighbours_stay_small_beside_an_outlying_id(spark):
+    ids = spark.range(1000).union(spark.range(10 ** 15, 10 ** 15 + 1))
+    table = ids.select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    sizes = [r["count"] for r in merkle.in_buckets(table, 100).groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 1001 and max(sizes) <= 200
+    following = {r["doc_id"]: r["next_text"] for r in merkle.with_next(table, ["text"], 100).collect()}
+    assert following == {i: str(i + 1) for i in range(999)} | {999: str(10 ** 15), 10 ** 15: "0"}
+
+
 def test_packing_keeps_every_token(spark):
     sizes = [(i, int(n)) for i, n in enumerate(rng.integers(0, 3000, 400))] + [(400, 100_000), (None, 70), (None, None), (5, 9)]
     docs = spark.createDataFrame(sizes, "doc_id long, n_tokens long")

@@ -11,6 +11,9 @@ Null counts as empty, and the empty text has one empty leaf.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,20 +79,30 @@ def changed_paragraphs(left: Column | str, right: Column | str) -> Column:
     return F.flatten(F.transform(left, opened))
 
 
+def in_buckets(docs: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """``docs`` with ``_bucket``: a number that never falls with doc_id, for about ``rows_per_bucket`` rows each.
+
+    The edges are approximate quantiles, so ids may be spread in any way. Null ids are in the first bucket, equal ids in one.
+    """
+    buckets = min(MAX_BUCKETS, -(-docs.count() // rows_per_bucket) or 1)
+    shares = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(docs.approxQuantile("doc_id", shares, 0.25 / buckets))) if shares else []
+    if not edges:
+        return docs.withColumn("_bucket", F.lit(0).cast("long"))
+    split = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_place", outputCol="_bucket")
+    placed = docs.withColumn("_place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    return split.transform(placed).withColumn("_bucket", F.col("_bucket").cast("long")).drop("_place")
+
+
 def with_next(docs: DataFrame, columns: list[str], rows_per_bucket: int = 4000) -> DataFrame:
     """``docs`` with ``next_<column>``: the values of the next row in ascending doc_id, and of the first after the last.
 
     Null ids come first, equal ids in the order of their text's hash. Rows are dealt into buckets of neighbouring ids,
-    each of which also gets a copy of the first row of the bucket after it. So no task needs the whole order. Ids that are
-    spread very unevenly make buckets of uneven size, not other results.
+    each of which also gets a copy of the first row of the bucket after it. So no task needs the whole order.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    buckets = min(MAX_BUCKETS, -(-count // rows_per_bucket) or 1)
-    bucket = F.lit(0) if low is None else F.coalesce(
-        F.width_bucket(F.col("doc_id").cast("double"), F.lit(float(low)), F.lit(high + 1.0), F.lit(buckets)), F.lit(0))
-    keyed = docs.withColumns({"_bucket": bucket.cast("long"), "_hash": F.xxhash64("text")})
+    keyed = in_buckets(docs, rows_per_bucket).withColumn("_hash", F.xxhash64("text"))
     first = keyed.groupBy("_bucket").agg(F.min(F.struct(F.col("doc_id"), F.col("_hash"))).alias("first"))
-    # One row per bucket: MAX_BUCKETS + 1 at most. The bucket before the first one is the last.
+    # One row per bucket: MAX_BUCKETS at most. The bucket before the first one is the last.
     order = Window.orderBy("_bucket")
     before = F.coalesce(F.lag("_bucket").over(order), F.max("_bucket").over(order.rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)))
