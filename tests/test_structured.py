@@ -72,3 +72,18 @@ def test_deidentify_dicom_latest_and_actions(spark, small_dir, tmp_path):
     safe = S.safe_harbor_dicom_metadata(spark, small_dir, KEY, out_path=str(tmp_path / "safe"))
     flagged = safe.filter(F.col("tag") == "00100010")
     assert flagged.count() > 0 and flagged.filter(F.col("vals").isNotNull()).count() == 0
+
+
+def test_bad_dates_of_repeated_deliveries(spark):
+    """The latest bad value counts; of equally late ones null comes first, then the smallest text."""
+    from veil.operators.dicom import date_problems
+
+    rows = [(1, "da", ["20200230", "x"], "2021-01-01"), (1, "DA ", ["20200231", None], "2021-01-01"),
+            (1, "DA", ["20200101", "b"], "2021-01-02"), (2, "DA", ["", "1999"], "2021-01-01"),
+            (2, "DA", ["2", "1998"], "2021-01-01"), (2, "LO", ["3"], "2022-01-01")]
+    tags = spark.createDataFrame([(i, 7, "(0008, 0020)", vr, vals, at) for i, vr, vals, at in rows],
+                                 "instance_id BIGINT, subject_id BIGINT, tag STRING, vr STRING, vals ARRAY<STRING>, "
+                                 "received_at STRING").withColumn("received_at", F.to_timestamp("received_at"))
+    for parts in (1, 3):
+        found = sorted((r.instance_id, r.pos, r.value, r.reason) for r in date_problems(tags.repartition(parts)).collect())
+        assert found == [(1, 0, "20200230", "IMPOSSIBLE"), (1, 1, "b", "LAYOUT"), (2, 0, "", "NULL"), (2, 1, "1998", "LAYOUT")]

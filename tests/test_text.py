@@ -187,3 +187,24 @@ def test_long_joined_token(spark):
     text = "-".join(["a"] * 50_000)
     tokens = T.tokenize(T.split_sentences(spark.createDataFrame([(1, 1, text)], SCHEMA))).collect()
     assert [r["token"] for r in tokens] == [text]
+
+
+def test_address_patterns_read_long_runs_once(spark):
+    """A million characters without a space take seconds, and addresses that touch are found as by the plain patterns."""
+    import re
+    import time
+
+    from veil.functions.patterns import DOCUMENT_PATTERN
+
+    touching = ["a@b.co1x@c.de y", "@x.org", "a.b+c@d-e.fr@g.hi", "1.2.3.4a@b.cd", "é.ü@x.yz ..@..", "a@b a@b.c a@b.cd"]
+    rows = spark.createDataFrame([(t,) for t in touching], "text STRING")
+    plain = {NOTE_RULES["EMAIL"]: r"[^\W_.]*(?:[^\W_]|[._+-])+@(?:[^\W_]|[.-])+\.[^\W\d_]{2,}",
+             DOCUMENT_PATTERN: r"[A-Za-z0-9._+-]*@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|(?:[0-9]{1,3}\.){3}[0-9]{1,3}"}
+    for pattern, slow in plain.items():
+        found = rows.select("text", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("m")).collect()
+        assert [r.m for r in found] == [[m.group() for m in re.finditer(slow, r.text)] for r in found]
+    long = spark.range(1).select(F.concat(F.repeat(F.lit("ab1"), 333_333), F.lit(" x@y.org")).alias("text"))
+    begin = time.time()
+    for pattern in plain:
+        assert long.select(F.size(F.split("text", F.lit(pattern)))).first()[0] == 2
+    assert time.time() - begin < 20

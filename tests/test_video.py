@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from veil.operators import video as O
 from veil.plans import video as V
 
 
@@ -56,3 +57,14 @@ def test_coverage_counts_the_blanked_pixels(spark, small_dir):
         F.sum(F.col("width") * F.col("height")).alias("n")).collect()}
     found = {r["video_id"]: r["zeroed_share"] for r in V.video_redaction_coverage(spark, small_dir).collect()}
     assert found == {r["video_id"]: r["n"] / sizes[r["video_id"]] for r in blanked}
+
+
+def test_a_detection_costs_the_same_however_long_it_lasts(spark):
+    frames = spark.createDataFrame([(1, i, t, 8, 8) for i, t in enumerate((0, 3000, 90_000, 4 * 10 ** 15))],
+                                   "video_id BIGINT, frame_idx INT, ts_ms BIGINT, width INT, height INT")
+    ranges = [(1, 0, 3001), (2, 2500, 9 * 10 ** 12), (3, -(2 ** 62), 2 ** 62), (4, 3001, 90_000), (5, 90_000, 90_001)]
+    detections = spark.createDataFrame([(i, 1, a, b, 0, 0, i, i) for i, a, b in ranges],
+                                       "detection_id BIGINT, video_id BIGINT, start_ms BIGINT, end_ms BIGINT, "
+                                       "x0 INT, y0 INT, x1 INT, y1 INT")
+    found = {r.frame_idx: sorted(r.detection_ids) for r in O.frame_boxes(frames, detections).collect()}
+    assert found == {r.frame_idx: sorted(i for i, a, b in ranges if a <= r.ts_ms < b) for r in frames.collect()}

@@ -65,7 +65,8 @@ def with_matches(df: DataFrame, text: Column, pattern: Column, label: Column | s
     valid = pattern.isNotNull() & text.isNotNull()
     df = df.withColumn(m, F.when(valid, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(
         F.array().cast("array<string>")))
-    df = df.withColumn(g, F.when(valid, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>")))
+    # Most rules find nothing in most texts, which then need no second scan.
+    df = df.withColumn(g, F.when(F.size(m) > 0, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>")))
     df = df.withColumn(
         e, prefix_sum(F.zip_with(F.col(m), F.slice(F.col(g), 1, F.size(F.col(m))),
                                  lambda a, b: F.length(a) + F.length(b)))

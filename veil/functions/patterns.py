@@ -14,6 +14,11 @@ NOT_BEFORE_WORD = r"(?![\p{L}\p{M}\p{N}])"
 # English month names, as written in dates such as "March 9, 2021".
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
+# The characters before the '@' of an address, as the two kinds of text allow them. A search tries each run of them once:
+# from its start, or from where the last match ended (\G). Without that, a run of n characters would be read n times.
+NOTE_LOCAL_PART = r"(?:\G|(?<![\p{L}\p{Nd}._+-]))[\p{L}\p{Nd}._+-]++"
+DOCUMENT_LOCAL_PART = r"(?:\G|(?<![A-Za-z0-9._+-]))[A-Za-z0-9._+-]*+"
+
 # Fixed pattern and cue rules for notes: label -> pattern. Cue words stay outside the match (lookbehind/lookahead).
 NOTE_RULES: dict[str, str] = {
     "DATE": rf"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?:{MONTHS}) [0-9]{{1,2}}, [0-9]{{4}}",
@@ -21,10 +26,10 @@ NOTE_RULES: dict[str, str] = {
         r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{4}"
         r"|\+1 [0-9]{3} [0-9]{3} [0-9]{4}"
     ),
-    "EMAIL": r"[\p{L}\p{Nd}._+-]+@[\p{L}\p{Nd}.-]+\.\p{L}{2,}",
-    "ID": r"(?<=MRN ?[:#]? ?)[0-9]{6,}",
-    "AGE": r"[0-9]{1,3}(?= year old)|(?<=Age )[0-9]{1,3}",
-    "NAME": r"(?<=(?:Dr|Mr|Ms)\. |Patient )\p{Lu}\p{L}*(?: \p{Lu}\p{L}*)?",
+    "EMAIL": NOTE_LOCAL_PART + r"@[\p{L}\p{Nd}.-]+\.\p{L}{2,}",
+    "ID": r"(?<=MRN ?[:#]? ?)[0-9]{5,}",
+    "AGE": rf"[0-9]{{1,3}}(?= years? old)|(?<={NOT_AFTER_WORD}[Aa][Gg][Ee] )[0-9]{{1,3}}",
+    "NAME": r"(?<=(?:Dr|Mr|Ms)\. |Patient )\p{Lu}[\p{L}\p{M}]*(?: \p{Lu}[\p{L}\p{M}]*)?",
 }
 
 # Registry rules: a patient's own values, matched as whole words ignoring case. Column -> label.
@@ -38,7 +43,7 @@ REGISTRY_RULES: list[tuple[str, str]] = [
 
 # Web-document kinds, ASCII only, tried in this order at each position (one alternation, leftmost-first).
 DOCUMENT_KINDS: list[tuple[str, str]] = [
-    ("EMAIL", r"[A-Za-z0-9._+-]*@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
+    ("EMAIL", DOCUMENT_LOCAL_PART + r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
     ("PHONE", r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}"),
     ("IP", r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"),
     ("CARD", r"[0-9]{16}"),

@@ -1,7 +1,8 @@
 """Video redaction on decoded frames: match detections to frames by time, then blank their boxes.
 
-Matching runs on frame keys only (no pixels): an interval join made an equi-join by cutting time into buckets, so
-no video is compared against all of its detections in one task. Pixels meet their boxes in one final join, and the
+Matching runs on frame keys only (no pixels): an interval join made an equi-join by cutting time into buckets, wider
+ones for longer detections, so no video is compared against all of its detections in one task and a detection costs the
+same however long it lasts. Pixels meet their boxes in one final join, and the
 byte work runs in Arrow batches with NumPy.
 """
 
@@ -9,15 +10,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 KINDS = ["person", "face", "text"]
 BOX_TYPE = "array<struct<x0:int,y0:int,x1:int,y1:int>>"
-# Width of a time bucket for the interval join, in milliseconds.
+# Width of the narrowest time buckets for the interval join, in milliseconds. Each next level doubles it.
 BUCKET_MS = 2000
+TOP_LEVEL = 51  # the widest bucket that a 64-bit number of milliseconds holds
 
 
 def usable_detections(detections: DataFrame) -> DataFrame:
@@ -30,18 +32,25 @@ def frame_boxes(frame_keys: DataFrame, detections: DataFrame, bucket_ms: int = B
     """For frames ``(video_id, frame_idx, ts_ms, width, height)``: the distinct clipped boxes covering each.
 
     Returns one row per frame with at least one box: ``boxes`` (sorted by x0, y0, x1, y1) and ``detection_ids``.
-    Detections are replicated into each time bucket they touch, so the join is on (video_id, bucket) plus the
-    exact range predicate.
+    A detection's level is that of the narrowest buckets at least as wide as it is long, so it touches two of them at
+    most. Frames are looked up on every level that occurs, by (video_id, level, bucket) plus the exact range predicate.
     """
+    length = F.col("end_ms").cast("double") - F.col("start_ms")
+    level = F.least(F.greatest(F.ceil(F.log2(length / bucket_ms)), F.lit(0)), F.lit(TOP_LEVEL)).cast("int")
+
+    def bucket(ms: Column) -> Column:
+        return F.floor(ms / (bucket_ms * F.pow(F.lit(2.0), "level")))
+
     det = detections.select(
         "video_id", "detection_id", "start_ms", "end_ms",
         F.least("x0", "x1").alias("bx0"), F.least("y0", "y1").alias("by0"),
         F.greatest("x0", "x1").alias("bx1"), F.greatest("y0", "y1").alias("by1"),
-        F.explode(F.sequence(F.floor(F.col("start_ms") / bucket_ms), F.floor((F.col("end_ms") - 1) / bucket_ms)))
-        .alias("bucket"),
+        level.alias("level"),
     )
-    fk = frame_keys.withColumn("bucket", F.floor(F.col("ts_ms") / bucket_ms))
-    j = fk.join(det, ["video_id", "bucket"]).filter(
+    levels = [row["level"] for row in det.select("level").distinct().collect()]
+    det = det.withColumn("bucket", F.explode(F.sequence(bucket(F.col("start_ms")), bucket(F.col("end_ms") - 1))))
+    fk = frame_keys.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).withColumn("bucket", bucket(F.col("ts_ms")))
+    j = fk.join(det, ["video_id", "level", "bucket"]).filter(
         (F.col("start_ms") <= F.col("ts_ms")) & (F.col("ts_ms") < F.col("end_ms")))
     box = F.struct(
         F.greatest("bx0", F.lit(0)).cast("int").alias("x0"), F.greatest("by0", F.lit(0)).cast("int").alias("y0"),
