@@ -17,6 +17,15 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
 
+# Each byte as plain words have it: A to Z in lower case, other letters and digits as they are, the rest of ASCII as a space.
+_PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The UTF-8 words of a text: runs of ASCII letters and digits and of everything outside ASCII; only A to Z lose their case."""
+    return (text or "").encode().translate(_PLAIN).split()
+
+
 def token_hashes(tokens: list[str]) -> list[bytes]:
     """For each run without white space, the hashes of its words as little-endian unsigned 64-bit integers."""
     return [b"".join(xxhash.xxh64_intdigest(word).to_bytes(8, "little") for word in _WORDS.findall(token.lower()))
