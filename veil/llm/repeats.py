@@ -239,31 +239,39 @@ def halves(rows: DataFrame) -> DataFrame:
     return split.withColumn("context", F.xxhash64(F.length("before"), "before", "behind"))
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as a table in the shared folder. Joins with it can deal out a very frequent key anew."""
+    path = shared_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeats_around_cores(rows: DataFrame, group: int) -> DataFrame:
     """``(core, whole, before, behind)``: how far repeated strings reach from the beginning of a core, to both sides.
 
     ``rows`` has one row per core and surroundings, with the number of ``times`` they occur and the bytes on both sides.
     """
-    spark = rows.sparkSession
     found = []
+    own = ["core", "whole", "width", "before", "behind", "core_before", "core_behind"]
     while True:
-        path = shared_dir(spark, "repeats-around")
-        rows.write.parquet(path)
-        rows = spark.read.parquet(path)
+        rows = written(rows, "repeats-around")
+        # Equal surroundings go on as one.
         members = rows.groupBy("group_id", "context").agg(
-            F.sum("times").alias("times"), *(F.first(name).alias(name) for name in ("width", "before", "behind"))
-        ) if found else rows
+            F.sum("times").alias("times"), F.first(F.struct(*own)).alias("own")).select("group_id", "context", "times", "own.*"
+                                                                                        ) if found else rows
         sizes = members.groupBy("group_id").agg(F.count("*").alias("members"))
-        small = members.join(sizes.where(F.col("members") <= group), "group_id")
-        reached = repeats_in_groups(small.repartition("group_id").sortWithinPartitions("group_id", "width"))
+        large = written(sizes.where(F.col("members") > group).select("group_id"), "large-groups")
+        small = members.join(large, "group_id", "left_anti")
+        split = members.join(large, "group_id")
+        reached = repeats_in_groups(small.repartition("group_id").sortWithinPartitions("group_id", "width")).union(
+            split.where("times > 1").select("group_id", "context", F.length("before").cast("long"), F.length("behind").cast("long")))
         found.append(rows.select("core", "whole", "group_id", "context", "core_before", "core_behind").join(
             reached, ["group_id", "context"]).select(
             "core", "whole", (F.col("core_before") + F.col("left")).alias("before"),
             (F.col("core_behind") + F.col("right")).alias("behind")))
-        large = sizes.where(F.col("members") > group).select("group_id")
         if large.isEmpty():
             break
-        rows = halves(rows.join(large, "group_id"))
+        rows = halves(split)
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
@@ -294,22 +302,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, core: int = CORE, grou
 
     ``kept`` holds the bytes that remain and is null where nothing is removed; ``sha256`` is that of the whole text.
     """
-    spark, margin = docs.sparkSession, length - core
+    margin = length - core
     data = F.coalesce("text", F.lit("")).cast("binary")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), data.alias("data"))
-    summary_path, copies_path = shared_dir(spark, "document-cores"), shared_dir(spark, "documents-with-repeats")
-    document_cores(docs, length, core).write.parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
+    summary = written(document_cores(docs, length, core), "document-cores")
 
     # Cores that occur more than once, and whether their surroundings differ.
     key = ["doc_id", "text_hash"]
     cores = summary.select(*key, F.inline("cores"))
     repeated = cores.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("varied"))
-    found = cores.join(repeated.where("n > 1").drop("n"), "core")
+    found = cores.join(written(repeated.where("n > 1").drop("n"), "repeated-cores"), "core")
     found = found.groupBy(*key).agg(F.collect_set(F.struct("at", "core", "whole", "varied")).alias("found"))
     same_row = [F.col(f"d.{name}").eqNullSafe(F.col(f"f.{name}")) for name in key]
-    docs.alias("d").join(found.alias("f"), same_row).select("d.*", "found").write.parquet(copies_path)
-    copies = spark.read.parquet(copies_path)
+    copies = written(docs.alias("d").join(found.alias("f"), same_row).select("d.*", "found"), "documents-with-repeats")
 
     at = F.col("place.at")
     varied = copies.select("data", F.explode("found").alias("place")).where("place.varied").select(
