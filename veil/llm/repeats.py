@@ -32,7 +32,7 @@ from veil.session import shared_dir
 
 LENGTH = 400
 CORE = 100
-GROUP = 1024
+GROUP = 2048  # surroundings of one core that a task compares at once, in matrices of four bytes a pair
 SHALLOW = 16
 UNIT = 4
 WINDOWS = 1 << 18  # windows looked at together
@@ -275,7 +275,7 @@ def repeats_around_cores(rows: DataFrame, group: int) -> DataFrame:
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return every.groupBy("core", "whole").agg(F.max("before").alias("before"), F.max("behind").alias("behind"))
+    return written(every.groupBy("core", "whole").agg(F.max("before").alias("before"), F.max("behind").alias("behind")), "reach")
 
 
 def without_spans(data: Column | str, spans: Column | str) -> Column:
