@@ -40,6 +40,9 @@ FIELD_ACTIONS = {
     "surrogate": "SURROGATE",
 }
 
+# Tables with free text may also have columns masked.
+TEXT_FIELD_ACTIONS = FIELD_ACTIONS | {"mask": "MASK"}
+
 # Action words of the DICOM tag dictionary, lower-cased, and the action each names.
 TAG_ACTIONS = {
     "no change": "KEEP",

@@ -23,7 +23,7 @@ def _blank_to_null(c):
     return F.when(R.blank(c), F.lit(None).cast("string")).otherwise(F.trim(c))
 
 
-def typed_field_rows(raw: DataFrame) -> DataFrame:
+def typed_field_rows(raw: DataFrame, actions: dict[str, str] = R.FIELD_ACTIONS) -> DataFrame:
     """Type every field-dictionary row (repeated keys still present, with ``n_key_rows``)."""
     ftype = F.trim(F.col("field_type"))
     length_txt = F.regexp_extract(ftype, r"^[^ (]+[ (]+([0-9]+)", 1)
@@ -33,7 +33,7 @@ def typed_field_rows(raw: DataFrame) -> DataFrame:
         F.trim("field_name").alias("field_name"),
         F.upper(F.regexp_extract(ftype, r"^([^ (]*)", 1)).alias("data_type"),
         F.when(length_txt != "", length_txt.cast("int")).alias("type_length"),
-        R.action_of(R.chosen_action(F.col("transformation"), F.col("transformation1")), R.FIELD_ACTIONS)
+        R.action_of(R.chosen_action(F.col("transformation"), F.col("transformation1")), actions)
         .alias("action"),
         R.yes_no(F.col("include")).alias("included"),
         R.yes_no(F.col("visible")).alias("visible"),
@@ -49,9 +49,9 @@ def typed_field_rows(raw: DataFrame) -> DataFrame:
     return typed.withColumn("n_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*FIELD_KEY)))
 
 
-def field_rules(raw: DataFrame) -> DataFrame:
+def field_rules(raw: DataFrame, actions: dict[str, str] = R.FIELD_ACTIONS) -> DataFrame:
     """Typed field rules, one per (dict_version, table_name, field_name) occurring exactly once in its version."""
-    return typed_field_rows(raw).filter(F.col("n_key_rows") == 1).select(
+    return typed_field_rows(raw, actions).filter(F.col("n_key_rows") == 1).select(
         "dict_version", "table_name", "field_name", "data_type", "type_length", "action", "included", "visible",
         "is_primary", "is_validation_id", "ref_table", "ref_field", "reviewed_on",
     )

@@ -42,10 +42,12 @@ def with_registry(notes: DataFrame, patients: DataFrame) -> DataFrame:
     return notes.join(registry_values(patients), "patient_id", "left")
 
 
-def with_rule_spans(df: DataFrame, text_col: str = "text", out: str = "spans", registry: bool = True,
-                    rules: dict[str, str] | None = None) -> DataFrame:
+def with_rule_spans(df: DataFrame, text_col: str = "text", out: str = "spans",
+                    registry: bool | Column = True, rules: dict[str, str] | None = None) -> DataFrame:
     """Add ``out``: all spans of the fixed rules (and, with ``registry``, the row's registry values) as one array.
 
+    The registry values are columns of the row, or fields of the struct column given as ``registry``.
+
     Each rule contributes its own non-overlapping left-to-right matches; spans of different rules may overlap.
     """
     rules = NOTE_RULES if rules is None else rules
@@ -55,10 +57,11 @@ def with_rule_spans(df: DataFrame, text_col: str = "text", out: str = "spans", r
         name = f"__rule_{label}_{len(parts)}"
         df = with_matches(df, text, F.lit(pattern), label, name)
         parts.append(name)
-    if registry:
+    if registry is not False:
         for col, label in REGISTRY_RULES:
             name = f"__registry_{col}"
-            df = with_matches(df, text, literal_word_pattern(F.col(col)), label, name)
+            value = F.col(col) if registry is True else registry[col]
+            df = with_matches(df, text, literal_word_pattern(value), label, name)
             parts.append(name)
     spans = F.array_distinct(F.concat(*[F.col(p) for p in parts])) if parts else F.array().cast(SPAN_TYPE)
     return df.withColumn(out, spans).drop(*parts)

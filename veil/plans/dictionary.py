@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.functions.rules import normalize_tag
+from veil.functions.rules import FIELD_ACTIONS, normalize_tag
 from veil.operators import dictionary as D
 from veil.session import path_exists, shared_dir
 from veil.sources import read_table, write_table
@@ -21,9 +21,9 @@ def raw_tag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tag_dictionary")
 
 
-def typed_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_field_rules(spark: SparkSession, data_dir: str, actions: dict[str, str] = FIELD_ACTIONS) -> DataFrame:
     """All versions of the field dictionary as typed rules, repeated keys left out."""
-    return D.field_rules(raw_field_dictionary(spark, data_dir))
+    return D.field_rules(raw_field_dictionary(spark, data_dir), actions)
 
 
 def typed_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def latest(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(top), F.col("dict_version") == F.col("top")).drop("top")
 
 
-def latest_field_rules(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def latest_field_rules(spark: SparkSession, data_dir: str, table: str | None = None,
+                       actions: dict[str, str] = FIELD_ACTIONS) -> DataFrame:
     """Typed rules of the latest field-dictionary version, optionally for one table."""
-    rules = latest(typed_field_rules(spark, data_dir))
+    rules = latest(typed_field_rules(spark, data_dir, actions))
     return rules.filter(F.col("table_name") == table) if table else rules
 
 

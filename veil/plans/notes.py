@@ -10,6 +10,7 @@ from veil.functions.patterns import NOTE_RULES
 from veil.operators import entities as E
 from veil.operators import text as T
 from veil.operators.joins import bounded_broadcast
+from veil.operators.name_lists import all_known_names, with_listed_spans
 from veil.session import shared_dir
 from veil.sources import read_table, write_table
 
@@ -70,6 +71,24 @@ def mask_clinical_notes(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
+def mask_notes_with_name_lists(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Mask notes as ``mask_clinical_notes`` does, and also hide every known patient, doctor, author and facility.
+
+    ``n_added`` counts the regions that the note's own rules would not have touched.
+    """
+    patients, encounters, notes = (read_table(spark, data_dir, name) for name in ("patients", "encounters", "notes"))
+    df = with_listed_spans(distinct_notes(spark, data_dir, KEY + ["patient_id", "text"]), KEY, "text",
+                           all_known_names(patients, encounters, notes))
+    df = spans_of(E.with_registry(df, patients)).withColumnRenamed("spans", "own")
+    df = masked(df.withColumn("spans", F.concat("own", "listed")))
+    added = F.filter("regions", lambda r: ~F.exists(
+        "own", lambda s: (s["start_pos"] < r["end_pos"]) & (r["start_pos"] < s["end_pos"])))
+    out_path = out_path or shared_dir(spark, "masked_notes_name_lists")
+    write_table(df.select(*KEY, "masked_text", F.size("regions").cast("int").alias("n_entities"),
+                          F.size(added).cast("int").alias("n_added")), out_path)
+    return spark.read.parquet(out_path)
+
+
 def mask_same_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask each region with one '*' per code point, so masked notes keep their length."""
     df = masked(notes_with_spans(spark, data_dir), length=None)

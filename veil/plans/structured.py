@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.keyed import day_offset, shift_timestamp, surrogate
-from veil.functions.rules import normalize_tag
+from veil.functions.rules import TEXT_FIELD_ACTIONS, normalize_tag
 from veil.operators import dicom as M
 from veil.operators import structured as S
 from veil.operators.joins import bounded_broadcast
+from veil.operators.masking import mask_column
 from veil.plans.dictionary import latest_field_rules, latest_tag_rules
 from veil.session import shared_dir
 from veil.sources import read_table, write_table
@@ -39,6 +40,42 @@ def deidentify_patients(spark: SparkSession, data_dir: str, key: str = TEST_KEY,
     return spark.read.parquet(out_path)
 
 
+def notes_rules(spark: SparkSession, data_dir: str) -> dict[str, dict]:
+    """The latest rules of the notes table, whose text may be masked."""
+    return S.table_rules(latest_field_rules(spark, data_dir, "notes", TEXT_FIELD_ACTIONS), "notes")
+
+
+def deidentified_notes(notes: DataFrame, patients: DataFrame, rules: dict[str, dict], key: str) -> DataFrame:
+    """Apply ``rules`` to every notes row; columns to be masked hold the masked text before anything else is done."""
+    to_mask = [c for c, rule in rules.items() if c in notes.columns and rule["action"] == "MASK"]
+    for column in to_mask:
+        notes = mask_column(notes, column, patients=patients)
+    rules = rules | {column: rules[column] | {"action": "KEEP"} for column in to_mask}
+    return S.deidentify_table(notes, rules, "patient_id", key)
+
+
+def deidentify_notes_table(spark: SparkSession, data_dir: str, key: str = TEST_KEY,
+                           out_path: str | None = None) -> DataFrame:
+    """Apply the latest notes rules to every delivered note, masking its text, and write the de-identified table."""
+    notes, patients = read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "patients")
+    df = deidentified_notes(notes, patients, notes_rules(spark, data_dir), key)
+    out_path = out_path or shared_dir(spark, "deid_notes")
+    write_table(df, out_path)
+    return spark.read.parquet(out_path)
+
+
+def mask_dicom_comments(spark: SparkSession, data_dir: str, char: str = "*", length: int | None = 4,
+                        out_path: str | None = None) -> DataFrame:
+    """Mask the free-text elements (VR LT, ST or UT) of the latest DICOM metadata, value by value, and write them."""
+    comments = M.latest_elements(read_table(spark, data_dir, "dicom_tags")).where(F.col("vr").isin("LT", "ST", "UT"))
+    values = comments.select("instance_id", "tag", "subject_id", F.posexplode("vals").alias("pos", "value"))
+    df = mask_column(values, "value", "masked_text", read_table(spark, data_dir, "patients"), "subject_id", char, length,
+                     "n_entities")
+    out_path = out_path or shared_dir(spark, "masked_comments")
+    write_table(df.select("instance_id", "tag", F.col("pos").cast("int").alias("pos"), "masked_text", "n_entities"), out_path)
+    return spark.read.parquet(out_path)
+
+
 def end_user_encounter_extract(spark: SparkSession, data_dir: str, end_user: bool = True) -> DataFrame:
     """The included encounters columns, withholding those not visible to end users; values unchanged."""
     rules = S.table_rules(latest_field_rules(spark, data_dir, "encounters"), "encounters")
