@@ -138,29 +138,36 @@ def merge_regions(spans: Column, merge_touching: bool = False) -> Column:
     return F.aggregate(F.filter(bounds, lambda s: s["end_pos"] > s["start_pos"]), empty, step)
 
 
-def with_masked(df: DataFrame, text: Column, regions_col: str, out: str, char: str = "*",
-                length: int | None = 4) -> DataFrame:
-    """Add ``out``: ``text`` with each region replaced by a mask, all other characters unchanged.
+def with_replaced(df: DataFrame, text: Column, regions_col: str, out: str, replacement: Callable[[Column], Column]) -> DataFrame:
+    """Add ``out``: ``text`` with each region replaced by ``replacement(region)``, all other characters unchanged.
 
-    With ``length`` the mask is ``char`` repeated that many times; with ``length=None`` it is as long as the region.
-    Regions must be sorted and disjoint (see ``merge_regions``).
+    Regions must be sorted and disjoint (see ``merge_regions``). Null text stays null.
     """
     regions = F.col(regions_col)
     prev_ends = F.slice(
         F.concat(F.array(F.lit(0)), F.transform(regions, lambda r: r["end_pos"])), 1, F.size(regions)
     )
-
-    def mask_for(r: Column) -> Column:
-        if length is None:
-            return F.repeat(F.lit(char), r["end_pos"] - r["start_pos"])
-        return F.lit(char * length)
-
     pieces = F.zip_with(
         regions, prev_ends,
-        lambda r, prev: F.concat(text.substr(prev + 1, r["start_pos"] - prev), mask_for(r)),
+        lambda r, prev: F.concat(text.substr(prev + 1, r["start_pos"] - prev), replacement(r)),
     )
     tail_from = F.coalesce(F.get(regions, F.size(regions) - 1)["end_pos"], F.lit(0)) + 1
     tail = text.substr(tail_from, F.greatest(F.length(text) - tail_from + 1, F.lit(0)))
     return df.withColumn(
         out, F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.concat(F.array_join(pieces, ""), tail))
     )
+
+
+def with_masked(df: DataFrame, text: Column, regions_col: str, out: str, char: str = "*",
+                length: int | None = 4) -> DataFrame:
+    """Add ``out``: ``text`` with each region replaced by a mask, all other characters unchanged.
+
+    With ``length`` the mask is ``char`` repeated that many times; with ``length=None`` it is as long as the region.
+    """
+
+    def mask_for(r: Column) -> Column:
+        if length is None:
+            return F.repeat(F.lit(char), r["end_pos"] - r["start_pos"])
+        return F.lit(char * length)
+
+    return with_replaced(df, text, regions_col, out, mask_for)

@@ -3,8 +3,9 @@
 Records that share a value are linked to the smallest of them, so a value shared by many records costs one link each,
 never all pairs. Components then come from alternating star contractions: every node's neighbours move to its smallest
 neighbour, first the larger ones, then the smaller ones. The number of rounds grows with the logarithm of the longest
-chain, and the loop ends only when no link changes. Each round is written with ``checkpoint()`` to the cluster's
-checkpoint directory.
+chain, and the loop ends only when no link changes. The tables of each round are written with ``checkpoint()`` to the
+cluster's checkpoint directory. So both sides of every join come straight from a shuffle, and adaptive execution can split a
+node that has very many links over several tasks.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("to", "node"))
-        smallest = both.groupBy("node").agg(F.least("node", F.min("to")).alias("low"))
+        smallest = both.groupBy("node").agg(F.least("node", F.min("to")).alias("low")).checkpoint()
         larger = both.join(smallest, "node").where("to > node").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        larger = larger.where("node != to").distinct()
-        lowest = larger.groupBy("node").agg(F.min("to").alias("low"))
+        larger = larger.where("node != to").distinct().checkpoint()
+        lowest = larger.groupBy("node").agg(F.min("to").alias("low")).checkpoint()
         smaller = larger.join(lowest, "node").where("to != low").select(F.col("to").alias("node"), F.col("low").alias("to"))
         links = smaller.union(lowest.select("node", "low")).distinct().checkpoint()
         # Equal sums of 64-bit hashes over equally many links: the links are the same as before.

@@ -30,8 +30,8 @@ def shift_expr(df: DataFrame, col: str, offset: Column) -> Column:
     raise TypeError(f"cannot shift column {col} of type {dtype.simpleString()}")
 
 
-def deidentify_table(df: DataFrame, rules: dict[str, dict], subject_col: str, key: str) -> DataFrame:
-    """Apply each column's declared action; emit only included, visible KEEP / DATE_SHIFT / SURROGATE columns.
+def released_columns(df: DataFrame, rules: dict[str, dict], subject_col: str, key: str) -> dict[str, Column]:
+    """Each released column with its declared action applied: the included, visible KEEP / DATE_SHIFT / SURROGATE ones.
 
     Every expression reads the original values. Columns without a rule are dropped (fail closed); an UNKNOWN action
     on a delivered column raises before any data is read.
@@ -40,18 +40,23 @@ def deidentify_table(df: DataFrame, rules: dict[str, dict], subject_col: str, ke
     if unknown:
         raise ValueError(f"unknown de-identification action for columns: {unknown}")
     offset = day_offset(key, F.col(subject_col))
-    out = []
+    out = {}
     for c in df.columns:
         rule = rules.get(c)
         if not rule or not rule["included"] or not rule["visible"] or rule["action"] not in APPLIED_ACTIONS:
             continue
         if rule["action"] == "KEEP":
-            out.append(F.col(c))
+            out[c] = F.col(c)
         elif rule["action"] == "SURROGATE":
-            out.append(surrogate(key, F.col(c)).alias(c))
+            out[c] = surrogate(key, F.col(c))
         else:
-            out.append(shift_expr(df, c, offset).alias(c))
-    return df.select(*out)
+            out[c] = shift_expr(df, c, offset)
+    return out
+
+
+def deidentify_table(df: DataFrame, rules: dict[str, dict], subject_col: str, key: str) -> DataFrame:
+    """``df`` with the ``released_columns`` only."""
+    return df.select(*(value.alias(c) for c, value in released_columns(df, rules, subject_col, key).items()))
 
 
 def extract_fields(df: DataFrame, rules: dict[str, dict], end_user: bool = True) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.functions.rules import FIELD_ACTIONS, normalize_tag
+from veil.functions.rules import FIELD_ACTIONS, TEXT_FIELD_ACTIONS, normalize_tag
 from veil.operators import dictionary as D
 from veil.session import path_exists, shared_dir
 from veil.sources import read_table, write_table
 
 DELIVERED_TABLES = ["encounters", "patients", "notes"]
+IMPACT_SCHEMA = ("source STRING, to_version INT, element STRING, old_treatment STRING, new_treatment STRING, "
+                 "n_rows BIGINT, n_patients BIGINT")
 
 
 def raw_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +238,79 @@ def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "tag", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("n_instances", F.lit(0)).cast("bigint").alias("n_instances"), status.alias("status"),
     )
+
+
+def treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(source, dict_version, element, treatment)`` of every rule: its action, or WITHHELD if the data is not to be released."""
+    fields = typed_field_rules(spark, data_dir).where("table_name != 'notes'").union(
+        typed_field_rules(spark, data_dir, TEXT_FIELD_ACTIONS).where("table_name = 'notes'"))
+    rules = D.common_rules(fields, typed_tag_rules(spark, data_dir))
+    withheld = (F.col("action") == "DROP") | ~F.col("included") | ~F.col("visible")
+    return rules.select("source", "dict_version", "element", F.when(withheld, "WITHHELD").otherwise(F.col("action")).alias("treatment"))
+
+
+def treatment_changes(elements: DataFrame, rules: DataFrame, versions: DataFrame) -> DataFrame:
+    """``(source, to_version, element, old_treatment, new_treatment)`` where a version treats one of ``elements`` differently.
+
+    An element without a rule in a version is withheld there. ``versions`` is that of ``source_versions``.
+    """
+    steps = versions.where(F.col("next_version").isNotNull()).select(
+        "source", F.col("dict_version").alias("from_version"), F.col("next_version").alias("to_version"))
+    rows = elements.join(steps, "source")
+    for side in ("old", "new"):
+        version = "from_version" if side == "old" else "to_version"
+        rows = rows.join(rules.select("source", F.col("dict_version").alias(version), "element", F.col("treatment").alias(side)),
+                         ["source", version, "element"], "left")
+    old, new = (F.coalesce(side, F.lit("WITHHELD")) for side in ("old", "new"))
+    return rows.where(old != new).select("source", F.col("to_version").cast("int").alias("to_version"), "element",
+                                         old.alias("old_treatment"), new.alias("new_treatment"))
+
+
+def rows_and_patients(filled: DataFrame, elements: list[str]) -> DataFrame:
+    """``(element, n_rows, n_patients)`` from ``filled (patient, <element>...)``, where each element is 1 if it has a value.
+
+    Rows are added up per patient first, which needs no distinct count per element.
+    """
+    per_patient = filled.groupBy("patient").agg(*(F.sum(f"`{e}`").alias(e) for e in elements))
+    per_element = per_patient.select("patient", F.explode(F.array(*(
+        F.struct(F.lit(e).alias("element"), F.col(f"`{e}`").alias("n")) for e in elements))).alias("e"))
+    return per_element.groupBy("e.element").agg(
+        F.sum("e.n").cast("long").alias("n_rows"),
+        F.count_if(F.col("patient").isNotNull() & (F.col("e.n") > 0)).cast("long").alias("n_patients"))
+
+
+def dictionary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dictionary version treats differently in the delivered data, and how many rows and patients that concerns.
+
+    Only the changed columns are read, each table once for all versions.
+    """
+    rules = treatments(spark, data_dir)
+    _, versions = all_rules_and_versions(spark, data_dir)
+    columns = delivered_columns(spark, data_dir, DELIVERED_TABLES).select(
+        F.lit("field").alias("source"), F.concat_ws(".", "table_name", "field_name").alias("element"))
+    tags = rules.where("source = 'tag'").select("source", "element").distinct()
+    # At most one row per element and version of the dictionaries, so this fits on the driver.
+    changes = treatment_changes(columns.union(tags), rules, versions).collect()
+    if not changes:
+        return spark.createDataFrame([], IMPACT_SCHEMA)
+    counts = None
+    for table in DELIVERED_TABLES:
+        changed = sorted({c["element"] for c in changes if c["element"].split(".")[0] == table})
+        if changed:
+            filled = read_table(spark, data_dir, table).select(F.col("patient_id").alias("patient"), *(
+                F.col(e.split(".", 1)[1]).isNotNull().cast("int").alias(e) for e in changed))
+            found = rows_and_patients(filled, changed)
+            counts = found if counts is None else counts.union(found)
+    changed = [c["element"] for c in changes if c["source"] == "tag"]
+    if changed:
+        data = read_table(spark, data_dir, "dicom_tags").select(
+            normalize_tag(F.col("tag")).alias("element"), "subject_id", F.exists("vals", lambda v: v.isNotNull()).cast("int").alias("n"))
+        per_subject = data.where(F.col("element").isin(changed)).groupBy("element", "subject_id").agg(F.sum("n").alias("n"))
+        found = per_subject.groupBy("element").agg(F.sum("n").cast("long").alias("n_rows"), F.count_if(
+            F.col("subject_id").isNotNull() & (F.col("n") > 0)).cast("long").alias("n_patients"))
+        counts = found if counts is None else counts.union(found)
+    changes = spark.createDataFrame(changes, IMPACT_SCHEMA.rsplit(", ", 2)[0])
+    # A column of an empty table counts no rows; a tag that no delivery has isn't part of the data.
+    found = changes.join(counts, "element", "left").where("source = 'field' OR n_rows IS NOT NULL")
+    return found.select("source", "to_version", "element", "old_treatment", "new_treatment",
+                        *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_rows", "n_patients")))

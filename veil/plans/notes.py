@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.functions.arrays import merge_regions, with_masked
+from veil.functions.arrays import REGION_TYPE, merge_regions, with_masked, with_replaced
+from veil.functions.keyed import TEST_KEY, day_offset, surrogate
 from veil.functions.patterns import NOTE_RULES
 from veil.operators import entities as E
 from veil.operators import text as T
@@ -89,6 +90,40 @@ def mask_notes_with_name_lists(spark: SparkSession, data_dir: str, out_path: str
     return spark.read.parquet(out_path)
 
 
+def written_date(text: Column) -> Column:
+    """The date that a note writes as 2021-03-09, 3/9/2021 (month first) or March 9, 2021; null if there is no such day."""
+    layout = F.when(text.contains("/"), "M/d/yyyy").when(text.contains(","), "MMMM d, yyyy").otherwise("yyyy-M-d")
+    return F.try_to_timestamp(text, layout).cast("date")
+
+
+def obfuscate_notes(spark: SparkSession, data_dir: str, key: str = TEST_KEY, out_path: str | None = None) -> DataFrame:
+    """Replace identifiers by stand-ins that keep notes usable: dates move with their patient, all else gets a keyed name.
+
+    A region that is just one date moves by the patient's offset. Any other becomes ``[LABEL-x]``, where equal texts get
+    the same ``x`` in every note. Without a patient there is no offset, and dates get a stand-in too.
+    """
+    df = notes_with_spans(spark, data_dir, KEY + ["patient_id", "text"])
+    df = df.withColumn("regions", F.when(F.col("text").isNull(), F.array().cast(REGION_TYPE)).otherwise(merge_regions("spans")))
+    offset = day_offset(key, F.col("patient_id"))
+
+    def described(r: Column) -> Column:
+        inside = F.filter("spans", lambda s: (s["start_pos"] >= r["start_pos"]) & (s["end_pos"] <= r["end_pos"]))
+        is_date = F.exists(inside, lambda s: (s["label"] == "DATE") & (s["start_pos"] == r["start_pos"]) & (s["end_pos"] == r["end_pos"]))
+        text = F.col("text").substr(r["start_pos"] + 1, r["end_pos"] - r["start_pos"])
+        first = F.array_min(F.transform(inside, lambda s: F.struct(s["start_pos"], -s["end_pos"], s["label"].alias("label"))))
+        moved = F.date_format(F.date_add(F.when(is_date, written_date(text)), offset), "yyyy-MM-dd")
+        name = F.concat(F.lit("["), first["label"], F.lit("-"), F.substring(surrogate(key, F.lower(text)), 1, 8), F.lit("]"))
+        return F.struct(r["start_pos"].alias("start_pos"), r["end_pos"].alias("end_pos"), moved.alias("moved"), name.alias("name"))
+
+    df = with_replaced(df.withColumn("found", F.transform("regions", described)), F.col("text"), "found", "obfuscated_text",
+                       lambda r: F.coalesce(r["moved"], r["name"]))
+    n_shifted = F.size(F.filter("found", lambda r: r["moved"].isNotNull())).cast("int")
+    out_path = out_path or shared_dir(spark, "obfuscated_notes")
+    write_table(df.select(*KEY, surrogate(key, F.col("patient_id")).alias("patient_ref"), "obfuscated_text",
+                          n_shifted.alias("n_shifted"), (F.size("found") - n_shifted).cast("int").alias("n_replaced")), out_path)
+    return spark.read.parquet(out_path)
+
+
 def mask_same_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask each region with one '*' per code point, so masked notes keep their length."""
     df = masked(notes_with_spans(spark, data_dir), length=None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veil.operators import dicom as M
 from veil.operators import qc as Q
 from veil.plans.dictionary import latest_field_rules
 from veil.session import shared_dir
@@ -123,3 +124,44 @@ def qc_vendor_encounters(spark: SparkSession, data_dir: str, out_path: str | Non
     out_path = out_path or shared_dir(spark, "qc_report")
     write_table(report, out_path)
     return spark.read.parquet(out_path)
+
+
+def dicom_series_qc(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Accept or reject every image series for gaps, repeats, mixed content and bad dates; write the report."""
+    out_path = out_path or shared_dir(spark, "series_qc")
+    write_table(M.series_report(M.latest_elements(read_table(spark, data_dir, "dicom_tags"))), out_path)
+    return spark.read.parquet(out_path)
+
+
+def visit_profiles(visits: DataFrame, person: str) -> DataFrame:
+    """``(person, profile)``: the distinct visits of each person by what a date shift leaves as it is."""
+    stay = F.unix_micros("discharge_ts") - F.unix_micros("admit_ts")
+    profile = F.to_json(F.struct("facility", "event_type_code", "diagnosis_code", stay.alias("stay")))
+    return visits.where(F.col(person).isNotNull()).select(F.col(person).alias("person"), profile.alias("profile")).distinct()
+
+
+def recognisable_people(source: DataFrame, released: DataFrame) -> DataFrame:
+    """``(person, n_profiles, n_candidates)``: how many source people have all the profiles of each released one.
+
+    Candidates are those who share a person's rarest profile, so profiles that many people have make no pairs.
+    """
+    n_people = source.groupBy("profile").agg(F.count("*").alias("n"))
+    known = released.join(n_people, "profile", "left").select("person", "profile", F.coalesce("n", F.lit(0)).alias("n"))
+    people = known.groupBy("person").agg(F.count("*").alias("n_profiles"), F.min(F.struct("n", "profile")).alias("rarest"))
+    candidates = people.where("rarest.n > 0").join(
+        source.withColumnRenamed("person", "candidate"), F.col("rarest.profile") == F.col("profile")).select(
+        "person", "candidate", "n_profiles")
+    shared = candidates.join(released, "person").join(source.withColumnRenamed("person", "candidate"), ["candidate", "profile"])
+    fitting = shared.groupBy("person", "candidate", "n_profiles").agg(F.count("*").alias("n")).where("n = n_profiles")
+    counts = fitting.groupBy("person").agg(F.count("*").alias("n_candidates"))
+    return people.join(counts, "person", "left").select("person", "n_profiles", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"))
+
+
+def vendor_reidentification_risk(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Which patients of the vendor's delivery can be told by their visits alone; written without source ids."""
+    found = recognisable_people(visit_profiles(read_table(spark, data_dir, "encounters"), "patient_id"),
+                                visit_profiles(read_table(spark, data_dir, "deid_encounters"), "patient_ref"))
+    out_path = out_path or shared_dir(spark, "reidentification_risk")
+    write_table(found.select(F.col("person").alias("patient_ref"), "n_profiles", "n_candidates",
+                             (F.col("n_candidates") == 1).alias("at_risk")), out_path)
+    return spark.read.parquet(out_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.functions.keyed import day_offset, shift_timestamp, surrogate
+from veil.functions.keyed import TEST_KEY, day_offset, shift_timestamp, surrogate
 from veil.functions.rules import TEXT_FIELD_ACTIONS, normalize_tag
 from veil.operators import dicom as M
 from veil.operators import structured as S
@@ -15,8 +15,6 @@ from veil.plans.dictionary import latest_field_rules, latest_tag_rules
 from veil.session import shared_dir
 from veil.sources import read_table, write_table
 
-TEST_KEY = "test-key"
-
 
 def deidentify_encounters(spark: SparkSession, data_dir: str, key: str = TEST_KEY,
                           out_path: str | None = None) -> DataFrame:
