@@ -3,6 +3,7 @@
 The tables hold null, empty, blank and very long texts, repeated rows, null ids and further columns.
 """
 
+import hashlib
 import os
 import re
 import zlib
@@ -137,6 +138,18 @@ def test_encoding_round_trip(docs, empty):
     assert empty.select(transducer.encode("text", path, transducer.build_lexicon(empty, path))).count() == 0
 
 
+def test_encoding_digests(spark, docs, tmp_path):
+    tokenizer, path = library("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.json")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text, _ in ROWS:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        texts = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+    found = transducer.encode_and_decode_documents(spark, str(tmp_path), path).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_token_files(spark, docs, empty, tmp_path):
     tokenizer, path = library("byte_bpe_50k.json"), tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "a"), path, block_bytes=2000)
@@ -225,6 +238,17 @@ def test_languages_held_out(spark):
     assert {r["l"] for r in rows.select(language.language_of("text", nothing)["lang"].alias("l")).collect()} == {"und"}
 
 
+def test_numerals_are_no_letters():
+    assert language.letter_runs("½ ² ① 7 _") == []
+    assert language.letter_runs("Été x²y Ⅷ3b") == ["été", "x", "y", "b"]
+
+
+def test_language_sample_does_not_depend_on_the_layout(spark):
+    table = spark.range(4000).selectExpr("id AS doc_id", "concat('w', id) AS text", "if(id % 3 = 0, 'aa', 'bb') AS lang")
+    one, other = (language.word_counts(table.repartition(n), per_language=500) for n in (1, 7))
+    assert one.equals(other) and 800 < len(one) < 1200 and set(one["lang"]) == {"aa", "bb"}
+
+
 def test_toxicity_held_out():
     # Made-up insults among ordinary words; the classifier sees other texts than it is tested on.
     insults = ["grobnik", "schmuzzle", "vorpalent"]

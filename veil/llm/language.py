@@ -1,7 +1,7 @@
 """Language identification by known words first, and by ever shorter character n-grams for the others.
 
-Training counts words per language. The most frequent words are kept with their log frequency in each language, and the
-character n-grams of all kept words with theirs. A known word speaks for itself. An unknown one is covered by the
+Training counts words per language. Words are kept with their log frequency in each language, and the character n-grams of
+all words with theirs. A known word speaks for itself. An unknown one is covered by the
 longest of its n-grams that are known, from five characters down to one. The evidence of a document's words is summed.
 
 Training reads a random share of the labelled documents, about ``per_language`` of each language; texts and labels that
@@ -28,6 +28,14 @@ LONGEST = 5
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case. Other numerals than digits, such as one half, are no letters."""
+    found = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [run for word in found for run in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def n_grams(word: str, n: int) -> list[str]:
     """The character n-grams of a word between its boundary marks; single characters come without marks."""
     marked = word if n == 1 else f"<{word}>"
@@ -75,7 +83,7 @@ class LanguageModel:
 
     def token_values(self, tokens: list[str]) -> list[bytes]:
         """For each run without white space: its number of words, how many of them have evidence, and its sum per language."""
-        found = [_LETTERS.findall(token.lower()) for token in tokens]
+        found = [letter_runs(token) for token in tokens]
         rows = [self.evidence_rows(word) for words in found for word in words]
         values = np.zeros((len(tokens), len(self.languages) + 2), "<f4")
         if rows:
@@ -103,16 +111,17 @@ class LanguageModel:
 
 
 def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 3000,
-                max_words: int = 30_000, seed: int = 17) -> pd.DataFrame:
-    """Counts per language of the ``max_words`` most frequent words in about ``per_language`` texts of each language."""
-    labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    sample = labelled.sampleBy("lang", {lang: min(1.0, per_language / n) for lang, n in sizes.items()}, seed)
+                seed: int = 17) -> pd.DataFrame:
+    """Counts per language of all words in about ``per_language`` texts of each language.
+
+    A hash of the whole row decides whether it is drawn, so the sample doesn't depend on how the table is laid out.
+    """
+    draw = F.pmod(F.xxhash64(*labelled.columns, F.lit(seed)), F.lit(2 ** 32)) / 2 ** 32
+    labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), draw.alias("draw")).dropna()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    sample = labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") < per_language / F.col("size"))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = words.where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n"))
-    by_word = counts.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("found"))
-    top = by_word.orderBy(F.desc("total"), "word").limit(max_words)
-    return top.select("word", F.inline("found")).toPandas()
+    return words.where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n")).orderBy("word", "lang").toPandas()
 
 
 def fit_language_model(labelled: DataFrame, **sample: int | str) -> Broadcast:

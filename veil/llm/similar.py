@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from veil.llm.encoding import text_slices
 from veil.llm.ngrams import extended, n_gram_hashes, remembered_hashes, word_hashes
+from veil.operators.joins import bounded_broadcast
 from veil.operators.linking import link_components
 from veil.session import ensure_checkpoint_dir
 
@@ -247,14 +248,24 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, n: int =
 
 
 def keep_one_of_similar(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORDS) -> DataFrame:
-    """``docs`` with one row of each group of similar documents: the one with the smallest id. Columns are unchanged."""
-    kept = similar_documents(docs, similarity, n).where("doc_id <=> class_id AND text_hash = class_hash")
-    kept = kept.select(F.struct("doc_id", "text_hash").alias("_kept")).distinct()
+    """``docs`` with one row of each group of similar documents: the one with the smallest id. Columns are unchanged.
+
+    The texts stay where they are as long as the list of removed rows is short enough to be sent to all tasks.
+    """
+    found = similar_documents(docs, similarity, n).groupBy("doc_id", "text_hash").agg(
+        F.count("*").alias("rows"), F.first(F.expr("doc_id <=> class_id AND text_hash = class_hash")).alias("kept")).checkpoint()
     mark = "_row"
     while mark in docs.columns:
         mark += "_"
     marked = docs.withColumn(mark, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")))
-    return marked.join(kept, F.col(mark) == F.col("_kept"), "left_semi").dropDuplicates([mark]).drop(mark)
+
+    def listed(condition: str) -> DataFrame:
+        return bounded_broadcast(found.where(condition).select(F.struct("doc_id", "text_hash").alias("_listed")))
+
+    single = marked.join(listed("NOT kept OR rows > 1"), F.col(mark) == F.col("_listed"), "left_anti")
+    # Of rows that are repeated as a whole, one stays.
+    repeated = marked.join(listed("kept AND rows > 1"), F.col(mark) == F.col("_listed"), "left_semi").dropDuplicates([mark])
+    return single.union(repeated).drop(mark)
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from veil.llm.encoding import (Remembered, byte_characters, id_bytes, joined_values, load_tokenizer, piece_keys,
                                piece_text, text_slices, tokenizer_path)
+from veil.session import shared_dir
 
 LEXICON_SIZE = 65_536
 
@@ -137,9 +139,25 @@ def open_lexicon(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
 
 
+def frequent_pieces(docs: DataFrame, text_col: str, size: int) -> list[str]:
+    """The most frequent words of ``docs``, at most ``size`` and about as many."""
+    path = shared_dir(docs.sparkSession, "word-counts")
+    count_pieces(docs, text_col).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    # Words per step of about one percent in their count: a few thousand numbers at any size.
+    step = F.floor(F.log2("n") * 64)
+    room, least = size, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    return [row["piece"] for row in counts.where(step >= F.lit(least)).orderBy("piece").select("piece").collect()]
+
+
 def build_lexicon(docs: DataFrame, path: str, text_col: str = "text", size: int = LEXICON_SIZE) -> str:
-    """Compile the ``size`` most frequent words of ``docs`` and send the file to the executors; returns its name."""
-    top = count_pieces(docs, text_col).orderBy(F.desc("n"), "piece").limit(size).toPandas()["piece"].tolist()
+    """Compile the most frequent words of ``docs``, at most ``size``, and send the file to the executors; returns its name."""
+    top = frequent_pieces(docs, text_col, size)
     encoded = load_tokenizer(path).encode_batch_fast(top, add_special_tokens=False)
     packed = compile_lexicon({piece.encode(): e.ids for piece, e in zip(top, encoded)})
     # Inside Spark's own folder for files, which goes when the session ends.
@@ -150,23 +168,32 @@ def build_lexicon(docs: DataFrame, path: str, text_col: str = "text", size: int
     return name
 
 
-def encode(text: Column | str, path: str, lexicon: str) -> Column:
-    """Token ids of a text column, equal to the tokenizer's without added special tokens."""
+def remembered_ids(path: str, lexicon: str) -> Remembered:
+    """A memory of the token ids of pieces for one task: from the lexicon, or merged by the tokenizer."""
+    tokenizer, words = load_tokenizer(path), open_lexicon(lexicon)
 
-    def ids_of_new(tokenizer, words: Lexicon, keys: list) -> list[bytes]:
+    def ids_of_new(keys: list) -> list[bytes]:
         pieces = list(map(piece_text, keys))
         places = words.places([piece.encode() for piece in pieces]).tolist()
         merged = iter(id_bytes(tokenizer, [piece for piece, place in zip(pieces, places) if place < 0]))
         return [next(merged) if place < 0 else words.ids_at(place) for place in places]
 
+    return Remembered(ids_of_new)
+
+
+def id_lists(encoded: list[bytes]) -> pa.ListArray:
+    """Token ids, given as bytes for each text, as one array of lists."""
+    offsets = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
+def encode(text: Column | str, path: str, lexicon: str) -> Column:
+    """Token ids of a text column, equal to the tokenizer's without added special tokens."""
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, found = load_tokenizer(path), open_lexicon(lexicon)
-        known = Remembered(lambda keys: ids_of_new(tokenizer, found, keys))
+        known = remembered_ids(path, lexicon)
         for texts in batches:
-            encoded = [ids for part in text_slices(texts.to_pylist()) for ids in joined_values(part, known)]
-            offsets = np.cumsum([0, *map(len, encoded)]) // 4
-            values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            yield id_lists([ids for part in text_slices(texts.to_pylist()) for ids in joined_values(part, known)])
 
     # Not repeated by the optimizer where several results use it.
     return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
@@ -183,32 +210,54 @@ def token_bytes(path: str) -> pa.Array:
     return pa.array(table, pa.binary())
 
 
+def decoded_texts(rows: pa.ListArray, table: pa.Array) -> list[str]:
+    """The text of each list of token ids; ``table`` is that of ``token_bytes``."""
+    flat = rows.flatten().to_numpy(zero_copy_only=False)
+    flat = np.where((flat >= 0) & (flat < len(table) - 1), flat, len(table) - 1)
+    taken = table.take(pa.array(flat))
+    ends = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1, taken.offset * 4)
+    data = memoryview(taken.buffers()[2] or b"")
+    counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = ends[np.cumsum([0, *counts])].tolist()
+    return [str(data[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
+
 def decode(ids: Column | str, path: str) -> Column:
     """The text of a column of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = token_bytes(path)
         for rows in batches:
-            flat = rows.flatten().to_numpy(zero_copy_only=False)
-            flat = np.where((flat >= 0) & (flat < len(table) - 1), flat, len(table) - 1)
-            taken = table.take(pa.array(flat))
-            ends = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1, taken.offset * 4)
-            data = memoryview(taken.buffers()[2] or b"")
-            counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            cuts = ends[np.cumsum([0, *counts])].tolist()
-            yield pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
+            yield pa.array(decoded_texts(rows, token_bytes(path)), pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
 
+def encode_and_decode(text: Column | str, path: str, lexicon: str) -> Column:
+    """``struct<n_tokens long, ids_sha256 string, decoded_sha256 string>``: digests of a text's ids and of what they decode to.
+
+    One worker does both, a slice of texts at a time, so that neither ids nor decoded texts of a whole batch are held.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, table = remembered_ids(path, lexicon), token_bytes(path)
+        for texts in batches:
+            found: list[tuple] = []
+            for part in text_slices(texts.to_pylist()):
+                encoded = joined_values(part, known)
+                for ids, decoded in zip(encoded, decoded_texts(id_lists(encoded), table)):
+                    written = ",".join(map(str, np.frombuffer(ids, "<i4").tolist()))
+                    found.append((len(ids) // 4, sha256(written.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+            columns = zip(*found) if found else ((), (), ())
+            types = (pa.int64(), pa.string(), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string").asNondeterministic()(text)
+
+
 def encode_and_decode_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     path = path or tokenizer_path("byte_bpe_50k.json")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = documents.select("doc_id", encode("text", path, build_lexicon(documents, path)).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", path), 256).alias("decoded_sha256"),
-    )
+    found = documents.select("doc_id", encode_and_decode("text", path, build_lexicon(documents, path)).alias("found"))
+    return found.select("doc_id", "found.*")
