@@ -246,7 +246,7 @@ def test_numerals_are_no_letters():
 def test_language_sample_does_not_depend_on_the_layout(spark):
     table = spark.range(4000).selectExpr("id AS doc_id", "concat('w', id) AS text", "if(id % 3 = 0, 'aa', 'bb') AS lang")
     one, other = (language.word_counts(table.repartition(n), per_language=500) for n in (1, 7))
-    assert one.equals(other) and 800 < len(one) < 1200 and set(one["lang"]) == {"aa", "bb"}
+    assert one.equals(other) and one["lang"].tolist() == ["aa", "bb"] and one["n"].between(400, 600).all()
 
 
 def test_toxicity_held_out():
