@@ -13,6 +13,7 @@ Without any training row every text is ``und``.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,11 +63,13 @@ class LanguageModel:
         np.add.at(by_word, (words, languages), counts["n"].to_numpy(float))
         self.words = dict(zip(names, range(len(names))))
         self.grams: dict[str, int] = {}
-        pairs = [(self.grams.setdefault(gram, len(self.grams)), row) for word, row in self.words.items()
-                 for n in range(1, LONGEST + 1) for gram in n_grams(word, n)]
+        gram_rows, word_rows = array("i"), array("i")
+        for word, row in self.words.items():
+            found = [self.grams.setdefault(gram, len(self.grams)) for n in range(1, LONGEST + 1) for gram in n_grams(word, n)]
+            gram_rows.extend(found)
+            word_rows.extend([row] * len(found))
         by_gram = np.zeros((len(self.grams), len(self.languages)))
-        gram_rows, word_rows = np.array(pairs, int).reshape(-1, 2).T
-        np.add.at(by_gram, gram_rows, by_word[word_rows])
+        np.add.at(by_gram, np.array(gram_rows, int), by_word[np.array(word_rows, int)])
         # Words first, then n-grams, then a row of zeros for letters that training never saw.
         self.logs = np.concatenate(
             [log_shares(by_word), log_shares(by_gram), np.zeros((1, len(self.languages)), "<f4")])
@@ -110,7 +113,7 @@ class LanguageModel:
         return results
 
 
-def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 3000,
+def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
                 seed: int = 17) -> pd.DataFrame:
     """Counts per language of all words in about ``per_language`` texts of each language.
 
