@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.arrays import REGION_TYPE, merge_regions, with_masked, with_replaced
-from veil.functions.keyed import TEST_KEY, day_offset, surrogate
+from veil.functions.keyed import TEST_KEY, day_offset, surrogate, utc_date
 from veil.functions.patterns import NOTE_RULES
 from veil.operators import entities as E
 from veil.operators import text as T
 from veil.operators.joins import bounded_broadcast
+from veil.operators.merged_table import merge_batch, read_merged
 from veil.operators.name_lists import all_known_names, with_listed_spans
 from veil.session import shared_dir
 from veil.sources import read_table, write_table
@@ -333,36 +334,28 @@ UPSERT_SCHEMA = (
 )
 
 
-def merge_latest_revisions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch into a table keyed by note_id: a row replaces the stored one only if its revision is higher.
+def masked_revisions(notes: DataFrame, patients: DataFrame) -> DataFrame:
+    """Rows of ``UPSERT_SCHEMA`` for the distinct revisions in ``notes``."""
+    rows = masked(spans_of(E.with_registry(T.distinct_revisions(notes), patients)))
+    return rows.withColumn("n_entities", F.size("regions").cast("int"))
 
-    Both sides have the upsert columns; the stored row wins ties, so repeats and re-runs change nothing. Because the
-    rule keeps, per note, the highest revision seen, merging many batches at once equals merging them in order.
-    """
-    both = current.withColumn("__stored", F.lit(1)).unionByName(batch.withColumn("__stored", F.lit(0)))
-    best = both.groupBy("note_id").agg(F.max_by(F.struct(*[c for c in current.columns if c != "note_id"]),
-                                                F.struct("revision", "__stored")).alias("r"))
-    return best.select("note_id", "r.*")
+
+def merge_notes(notes: DataFrame, patients: DataFrame, target: str) -> int:
+    """Mask arriving ``notes`` and merge them into the table at ``target``, which holds each note's highest revision."""
+    return merge_batch(target, masked_revisions(notes, patients), ["note_id"], F.col("revision"), UPSERT_SCHEMA)
 
 
-def upsert_masked_notes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep a masked notes table with each note's latest revision, merging batches split by loaded_at day.
+def upsert_masked_notes(spark: SparkSession, data_dir: str, target: str | None = None, daily: int = 5) -> DataFrame:
+    """Keep a masked notes table with each note's latest revision, merging deliveries in the order of their days.
 
-    The table is copy-on-write: each merge writes a new version folder. The day batches are merged in one step
-    (equal to merging them day by day, see ``merge_latest_revisions``), then the last day's batch is merged again
-    to show a re-run changes nothing.
+    The last ``daily`` days are merged one by one, as a nightly job would; everything before them is the first load.
     """
     target = target or shared_dir(spark, "masked_latest")
-    notes = read_table(spark, data_dir, "notes").select(*NOTE_COLS, "loaded_at")
-    masked_rows = masked(spans_of(E.with_registry(T.distinct_revisions(notes), read_table(spark, data_dir,
-                                                                                              "patients"))))
-    batch = masked_rows.select("note_id", "revision", "patient_id", "masked_text",
-                               F.size("regions").cast("int").alias("n_entities"), "loaded_at",
-                               F.to_date("loaded_at").alias("load_day"))
-    empty = spark.createDataFrame([], UPSERT_SCHEMA)
-    write_table(merge_latest_revisions(empty, batch.drop("load_day")), f"{target}/v1")
-    v1 = spark.read.schema(UPSERT_SCHEMA).parquet(f"{target}/v1")
-    last_day = batch.agg(F.max("load_day")).first()[0]
-    rerun = batch.filter(F.col("load_day") == F.lit(last_day)).drop("load_day")
-    write_table(merge_latest_revisions(v1, rerun), f"{target}/v2")
-    return spark.read.schema(UPSERT_SCHEMA).parquet(f"{target}/v2")
+    notes, patients = read_table(spark, data_dir, "notes"), read_table(spark, data_dir, "patients")
+    day = utc_date(F.col("loaded_at"))
+    last = sorted(row[0] for row in notes.select(day.alias("day")).distinct().orderBy(F.desc("day")).limit(daily).collect())
+    if last:
+        merge_notes(notes.where(day < last[0]), patients, target)
+    for arrived in last:
+        merge_notes(notes.where(day == arrived), patients, target)
+    return read_merged(spark, target, UPSERT_SCHEMA)

@@ -1,9 +1,8 @@
 """Streaming DICOM de-identification with upsert by (instance_id, tag).
 
-Each micro-batch appends its de-identified rows (with ``received_at``) to a log; the table view keeps, per
-(instance_id, tag), the row with the latest ``received_at``. Re-sent instances therefore replace earlier rows, exact
-repeats change nothing, and late arrivals with older timestamps never overwrite newer rows. ``compact`` rewrites
-the log as the current view.
+Each micro-batch is de-identified and merged into a stored table that keeps, per (instance_id, tag), the row with the latest
+``received_at``. Re-sent instances therefore replace earlier rows, exact repeats and replayed batches change nothing, and
+late arrivals with older timestamps never overwrite newer rows. A merge rewrites only the parts of the table it touches.
 """
 
 from __future__ import annotations
@@ -12,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.operators import dicom as M
+from veil.operators.merged_table import merge_batch, read_merged
 from veil.sources.tables import SCHEMAS
-from veil.streaming.sinks import read_batches, run_available, write_batch
+from veil.streaming.sinks import run_available
 
-LOG_SCHEMA = "instance_id BIGINT, subject_ref STRING, tag STRING, vr STRING, vals ARRAY<STRING>, received_at TIMESTAMP"
+TABLE_SCHEMA = "instance_id BIGINT, subject_ref STRING, tag STRING, vr STRING, vals ARRAY<STRING>, received_at TIMESTAMP"
 
 
 def tag_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
@@ -23,29 +23,20 @@ def tag_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> D
         .parquet(landing)
 
 
-def stream_deidentify_dicom(spark: SparkSession, landing: str, rules: DataFrame, key: str, log: str,
+def stream_deidentify_dicom(spark: SparkSession, landing: str, rules: DataFrame, key: str, table: str,
                             checkpoint: str) -> None:
-    """De-identify DICOM elements as they land (rules static) into an upsert log."""
+    """De-identify DICOM elements as they land (rules static) and merge them into ``table``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         elements = M.latest_elements(batch)
         out = M.apply_tag_actions(elements, rules, key).join(
             elements.select("instance_id", "tag", "received_at"), ["instance_id", "tag"])
         if out.filter((F.col("action") == "UNKNOWN") & ~F.col("redacted")).limit(1).count() > 0:
             raise ValueError("unknown de-identification action for a DICOM tag present in the data")
-        write_batch(out.select("instance_id", "subject_ref", "tag", "vr", "vals", "received_at"), log, batch_id)
+        merge_batch(table, out, ["instance_id", "tag"], F.col("received_at"), TABLE_SCHEMA)
 
     run_available(tag_stream(spark, landing), process, checkpoint)
 
 
-def current_view(spark: SparkSession, log: str) -> DataFrame:
-    """One row per (instance_id, tag): the logged row with the latest received_at."""
-    rows = read_batches(spark, log, LOG_SCHEMA)
-    latest = rows.groupBy("instance_id", "tag").agg(
-        F.max_by(F.struct("subject_ref", "vr", "vals"), F.struct("received_at", "batch_id")).alias("r"))
-    return latest.select("instance_id", "r.subject_ref", "tag", "r.vr", "r.vals")
-
-
-def compact(spark: SparkSession, log: str, out: str) -> DataFrame:
-    """Write the current view as a plain table and return it."""
-    current_view(spark, log).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def current_view(spark: SparkSession, table: str) -> DataFrame:
+    """One row per (instance_id, tag), from its latest delivery."""
+    return read_merged(spark, table, TABLE_SCHEMA).drop("received_at")

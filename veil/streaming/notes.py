@@ -24,6 +24,15 @@ def note_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) ->
     return spark.readStream.schema(SCHEMAS["notes"]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
+def new_revisions(spark: SparkSession, landing: str) -> DataFrame:
+    """The stream of notes without repeats of a revision, however long ago it came.
+
+    The keys seen so far are kept in the stream's state beside its checkpoint, so a batch costs the same however much has
+    been delivered before, and a restart goes on with the same keys.
+    """
+    return note_stream(spark, landing).dropDuplicates(KEY)
+
+
 def mask_batch(batch: DataFrame, patients: DataFrame) -> DataFrame:
     """Masked rows of one batch of notes (distinct revisions), with loaded_at."""
     notes = batch.select(*N.NOTE_COLS, "loaded_at").dropDuplicates(KEY)
@@ -33,13 +42,11 @@ def mask_batch(batch: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def stream_mask_notes(spark: SparkSession, landing: str, patients: DataFrame, sink: str, checkpoint: str) -> None:
-    """Mask notes as they land; a revision already in the sink (from an earlier batch) is never written again."""
+    """Mask notes as they land; a revision seen before is dropped by the stream's own state, and never masked again."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, sink, MASKED_SCHEMA, before=batch_id).select(*KEY)
-        fresh = batch.join(seen, KEY, "left_anti")
-        write_batch(mask_batch(fresh, patients), sink, batch_id)
+        write_batch(mask_batch(batch, patients), sink, batch_id)
 
-    run_available(note_stream(spark, landing), process, checkpoint)
+    run_available(new_revisions(spark, landing), process, checkpoint)
 
 
 def read_masked_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -51,17 +58,14 @@ def stream_late_note_quarantine(spark: SparkSession, landing: str, sink: str, ch
     """Route each new revision by its own timestamps: 'late' (loaded > ``max_days`` after writing) to a review
     table, the rest to the main table. Revisions already routed in an earlier batch are skipped."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{sink}/main", ROUTED_SCHEMA, before=batch_id).select(*KEY).unionByName(
-            read_batches(spark, f"{sink}/review", ROUTED_SCHEMA, before=batch_id).select(*KEY))
-        fresh = batch.select(*KEY, "written_at", "loaded_at").dropDuplicates(KEY).join(seen, KEY, "left_anti")
         lateness = (F.unix_micros("loaded_at") - F.unix_micros("written_at")) / F.lit(86_400_000_000.0)
-        routed = fresh.select(*KEY, "loaded_at", lateness.alias("lateness_days")).withColumn(
+        routed = batch.select(*KEY, "loaded_at", lateness.alias("lateness_days")).withColumn(
             "route", F.when(F.col("lateness_days") > max_days, "late").otherwise("on_time")).cache()
         write_batch(routed.filter(F.col("route") == "late"), f"{sink}/review", batch_id)
         write_batch(routed.filter(F.col("route") == "on_time"), f"{sink}/main", batch_id)
         routed.unpersist()
 
-    run_available(note_stream(spark, landing), process, checkpoint)
+    run_available(new_revisions(spark, landing), process, checkpoint)
 
 
 def read_routed(spark: SparkSession, sink: str) -> DataFrame:
@@ -77,8 +81,6 @@ def stream_entity_counts(spark: SparkSession, landing: str, patients: DataFrame,
     adds its counts to the previous table version and writes a new version, so a replayed batch rewrites the same
     version from the same inputs.
     """
-    stream = note_stream(spark, landing).dropDuplicates(KEY)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         notes = batch.select(*N.NOTE_COLS, "written_at").filter(F.length("text") > 0)
         spans = E.explode_spans(N.spans_of(E.with_registry(notes, patients)).withColumn(
@@ -89,7 +91,7 @@ def stream_entity_counts(spark: SparkSession, landing: str, patients: DataFrame,
         merged = previous.unionByName(delta).groupBy("day", "label").agg(F.sum("n_spans").alias("n_spans"))
         write_batch(merged, table, batch_id)
 
-    run_available(stream, process, checkpoint)
+    run_available(new_revisions(spark, landing), process, checkpoint)
 
 
 def latest_counts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
