@@ -99,3 +99,16 @@ def test_dicom_dates(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "t STRING").select(dicom_date(F.col("t")).cast("string")).first()[0]
     assert got == expected
+
+
+def test_malformed_lines_of_dictionary_files_are_put_aside(spark, tmp_path):
+    folder = tmp_path / "files" / "dict_version=3"
+    folder.mkdir(parents=True)
+    good = ["encounters", "zip", "VARCHAR(5)", "", "", "Yes", "", " no CHANGE "] + [""] * 11 + ["yes"] + [""] * 6
+    lines = ["any|header", "|".join(good), "encounters|short", "|".join(good) + "|one too many", ""]
+    (folder / "a.txt").write_bytes("\r\n".join(lines).encode())
+    rules = Dj.load_field_dictionary(spark, str(tmp_path / "files"), str(tmp_path / "out")).collect()
+    assert [(r.dict_version, r.table_name, r.field_name, r.type_length, r.action, r.included, r.visible) for r in rules] == [
+        (3, "encounters", "zip", 5, "KEEP", True, True)]
+    aside = spark.read.parquet(str(tmp_path / "out" / "malformed")).orderBy("line_no").collect()
+    assert [(r.dict_version, r.file_name, r.line_no, r.n_fields) for r in aside] == [(3, "a.txt", 3, 2), (3, "a.txt", 4, 27)]

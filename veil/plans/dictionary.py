@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from veil.functions.rules import FIELD_ACTIONS, TEXT_FIELD_ACTIONS, normalize_ta
 from veil.operators import dictionary as D
 from veil.session import path_exists, shared_dir
 from veil.sources import read_table, write_table
+from veil.sources.tables import SCHEMAS, read_pipe_snapshots
 
 DELIVERED_TABLES = ["encounters", "patients", "notes"]
 IMPACT_SCHEMA = ("source STRING, to_version INT, element STRING, old_treatment STRING, new_treatment STRING, "
@@ -51,30 +54,39 @@ def latest_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(typed_tag_rules(spark, data_dir))
 
 
-def load_field_dictionary(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Type every field-dictionary snapshot, quarantine repeated keys, write the rules partitioned by version."""
-    raw = raw_field_dictionary(spark, data_dir)
-    out_path = out_path or shared_dir(spark, "field_rules")
-    rows = D.typed_field_rows(raw)
+def file_columns(table: str) -> list[str]:
+    """The fields of a dictionary's pipe-delimited files, in order."""
+    return [field.split(" ")[0] for field in SCHEMAS[table].split(", ")[1:]]
+
+
+def load_dictionary(spark: SparkSession, files_path: str, table: str, typed: Callable[[DataFrame], DataFrame],
+                    out_path: str) -> DataFrame:
+    """Read the snapshots of ``table`` from pipe-delimited files, type them and write the rules partitioned by version.
+
+    Lines that are cut short go to ``malformed`` and keys that a version repeats to ``quarantine``, beside the ``rules``.
+    """
+    raw, malformed = read_pipe_snapshots(spark, files_path, file_columns(table))
+    rows = typed(raw)
+    write_table(malformed, f"{out_path}/malformed")
     write_table(rows.filter(F.col("n_key_rows") > 1), f"{out_path}/quarantine")
-    write_table(D.field_rules(raw), f"{out_path}/rules", partition_by=["dict_version"])
-    rules = spark.read.parquet(f"{out_path}/rules")
+    write_table(rows.filter(F.col("n_key_rows") == 1), f"{out_path}/rules", partition_by=["dict_version"])
+    return spark.read.schema(rows.schema).parquet(f"{out_path}/rules")
+
+
+def load_field_dictionary(spark: SparkSession, files_path: str, out_path: str | None = None) -> DataFrame:
+    """Load the field dictionary's snapshots (see ``load_dictionary``); returns the written rules."""
+    rules = load_dictionary(spark, files_path, "field_dictionary", D.typed_field_rows, out_path or shared_dir(spark, "field_rules"))
     return rules.select(
-        F.col("dict_version").cast("int"), "table_name", "field_name", "data_type", "type_length", "action",
+        "dict_version", "table_name", "field_name", "data_type", "type_length", "action",
         "included", "visible", "is_primary", "is_validation_id", "ref_table", "ref_field", "reviewed_on",
     )
 
 
-def load_tag_dictionary(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Normalise and type every tag-dictionary snapshot, quarantine repeated tags, write partitioned by version."""
-    raw = raw_tag_dictionary(spark, data_dir)
-    out_path = out_path or shared_dir(spark, "tag_rules")
-    rows = D.typed_tag_rows(raw)
-    write_table(rows.filter(F.col("n_key_rows") > 1), f"{out_path}/quarantine")
-    write_table(D.tag_rules(raw), f"{out_path}/rules", partition_by=["dict_version"])
-    rules = spark.read.parquet(f"{out_path}/rules")
+def load_tag_dictionary(spark: SparkSession, files_path: str, out_path: str | None = None) -> DataFrame:
+    """Load the DICOM tag dictionary's snapshots (see ``load_dictionary``); returns the written rules."""
+    rules = load_dictionary(spark, files_path, "tag_dictionary", D.typed_tag_rows, out_path or shared_dir(spark, "tag_rules"))
     return rules.select(
-        F.col("dict_version").cast("int"), "tag", "keyword", "vr", "vm_min", "vm_max", "action", "safe_harbor",
+        "dict_version", "tag", "keyword", "vr", "vm_min", "vm_max", "action", "safe_harbor",
         "present_in_data", "reviewed_on",
     )
 

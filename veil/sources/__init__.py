@@ -3,9 +3,9 @@
 from veil.sources.tables import (
     SCHEMAS,
     read_lines,
-    read_pipe_dictionary,
+    read_pipe_snapshots,
     read_table,
     write_table,
 )
 
-__all__ = ["SCHEMAS", "read_lines", "read_pipe_dictionary", "read_table", "write_table"]
+__all__ = ["SCHEMAS", "read_lines", "read_pipe_snapshots", "read_table", "write_table"]

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # DDL of every table a job reads, in file column order.
 SCHEMAS: dict[str, str] = {
@@ -98,23 +97,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_pipe_dictionary(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """Read pipe-delimited dictionary files with a header row, by position, every field as text.
+def read_pipe_snapshots(spark: SparkSession, path: str, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """Pipe-delimited dictionary snapshots in ``path/dict_version=<n>/``: ``(rows, malformed)``.
 
-    Headers in the files are ignored in favour of ``columns`` so a renamed header cannot shift a field. Blank fields
-    come back as empty strings, as they appear in the file.
+    Fields are taken by position, every one as text, so a renamed header cannot shift a field; the first line of a file is
+    its header. Blank fields come back as empty strings. Lines with another number of fields are not guessed at: they come
+    back as ``malformed (dict_version, file_name, line_no, line, n_fields)``.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .option("sep", "|")
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("emptyValue", "")
-        .option("nullValue", "\u0000")
-        .option("quote", "\u0000")
-        .csv(path)
-    )
+    columns = list(columns)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=False).select(
+        F.col("dict_version").cast("int"), F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.posexplode(F.split("value", "\r?\n", -1)).alias("pos", "line"))
+    fields = F.split("line", "[|]", -1)
+    lines = files.where("pos > 0 AND line != ''").select(
+        "dict_version", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", fields.alias("fields"))
+    whole = F.size("fields") == len(columns)
+    rows = lines.where(whole).select("dict_version", *(F.get("fields", i).alias(c) for i, c in enumerate(columns)))
+    return rows, lines.where(~whole).select("dict_version", "file_name", "line_no", "line", F.size("fields").alias("n_fields"))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (),
