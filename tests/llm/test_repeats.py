@@ -63,3 +63,20 @@ def test_cores_do_not_depend_on_how_a_text_is_read(monkeypatch):
     whole = repeats.chosen_cores(data, 40, 12)
     monkeypatch.setattr(repeats, "WINDOWS", 97)
     assert repeats.chosen_cores(data, 40, 12) == whole
+
+
+def test_reach_equals_comparing_all_pairs():
+    for width in (6, 10):
+        sides = [["".join(rng.choice(list("ab"), int(rng.integers(0, width + 1)))).encode() for _ in range(120)] for _ in range(2)]
+        pairs = sorted({*zip(*sides)})
+        before, behind = map(list, zip(*pairs))
+        times = [1 + int(rng.random() < 0.1) for _ in pairs]
+        want = []
+        for i, (a, b) in enumerate(pairs):
+            found = [(len(a), len(b))] if times[i] > 1 else []
+            for j, (c, d) in enumerate(pairs):
+                common = repeats.common_length(a, c), repeats.common_length(b, d)
+                if i != j and sum(common) >= width:
+                    found.append(common)
+            want.append((max((f[0] for f in found), default=-1), max((f[1] for f in found), default=-1)))
+        assert repeats.repeated_around(before, behind, times, width) == want

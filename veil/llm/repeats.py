@@ -18,6 +18,7 @@ null ids are kept. Other columns are not read. An empty table gives an empty res
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, groupby
@@ -32,7 +33,7 @@ from veil.session import shared_dir
 
 LENGTH = 400
 CORE = 100
-GROUP = 2048  # surroundings of one core that a task compares at once, in matrices of four bytes a pair
+GROUP = 16_384  # different surroundings of one core that a task puts in order at once
 SHALLOW = 16
 UNIT = 4
 WINDOWS = 1 << 18  # windows looked at together
@@ -160,31 +161,37 @@ def suffix_order(suffixes: list[bytes]) -> list[int]:
     return ordered
 
 
-def common_lengths(suffixes: list[bytes]) -> np.ndarray:
-    """The common length of every two suffixes: the least one between neighbours from one to the other in their order."""
-    order = suffix_order(suffixes)
-    neighbours = np.array([common_length(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:])], np.int32)
-    common = np.zeros((len(order), len(order)), np.int32)
-    for i in range(len(neighbours)):
-        common[order[i], order[i + 1:]] = np.minimum.accumulate(neighbours[i:])
-    return np.maximum(common, common.T)
-
-
-def repeated_around(before: list[bytes], behind: list[bytes], times: list[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_around(before: list[bytes], behind: list[bytes], times: list[int], width: int) -> list[tuple[int, int]]:
     """How many bytes before and behind their common core the repeated strings of each member reach; -1 for none.
 
     ``width`` is how many bytes a window has outside the core. ``before`` runs backwards. A member found several times
     is repeated as a whole.
+
+    Members are joined into clusters, those that agree furthest behind the core first. When two clusters meet, only
+    neighbours in the order of the text before the core need a look: anyone further away agrees less on both sides. So the
+    work grows with the members and the logarithm of their number, not with the pairs.
     """
-    left = np.where(np.array(times) > 1, [len(part) for part in before], -1)
-    right = np.where(np.array(times) > 1, [len(part) for part in behind], -1)
-    if len(before) > 1:
-        lefts, rights = common_lengths(before), common_lengths(behind)
-        repeated = lefts + rights >= width
-        np.fill_diagonal(repeated, False)
-        left = np.maximum(left, np.where(repeated, lefts, -1).max(axis=1))
-        right = np.maximum(right, np.where(repeated, rights, -1).max(axis=1))
-    return left, right
+    reach = [(len(a), len(b)) if n > 1 else (-1, -1) for a, b, n in zip(before, behind, times)]
+    order, by_left = suffix_order(behind), suffix_order(before)
+    rank = [0] * len(order)
+    for place, member in enumerate(by_left):
+        rank[member] = place
+    cluster = {member: [rank[member]] for member in order}  # the places of the members in ``by_left``, in order
+    meetings = [(common_length(behind[a], behind[b]), a, b) for a, b in zip(order, order[1:])]
+    for right, a, b in sorted(meetings, key=lambda m: -m[0]):
+        small, large = sorted((cluster[a], cluster[b]), key=len)
+        for place in small:
+            at, member = bisect(large, place), by_left[place]
+            for neighbour in large[max(at - 1, 0):at + 1]:
+                other = by_left[neighbour]
+                left = common_length(before[member], before[other])
+                if left + right >= width:
+                    for i in (member, other):
+                        reach[i] = max(reach[i][0], left), max(reach[i][1], right)
+        for place in small:
+            insort(large, place)
+            cluster[by_left[place]] = large
+    return reach
 
 
 def repeats_in_groups(members: DataFrame) -> DataFrame:
@@ -202,8 +209,8 @@ def repeats_in_groups(members: DataFrame) -> DataFrame:
 
         for (group, width), group_rows in groupby(rows, key=lambda row: row[:2]):
             _, _, contexts, times, before, behind = zip(*group_rows)
-            left, right = repeated_around([part[::-1] for part in before], list(behind), list(times), width)
-            out += [(group, context, a, b) for context, a, b in zip(contexts, left.tolist(), right.tolist()) if a >= 0]
+            reach = repeated_around([part[::-1] for part in before], list(behind), list(times), width)
+            out += [(group, context, left, right) for context, (left, right) in zip(contexts, reach) if left >= 0]
             if len(out) > 10_000:
                 yield found()
         yield found()
