@@ -87,3 +87,14 @@ def test_bad_dates_of_repeated_deliveries(spark):
     for parts in (1, 3):
         found = sorted((r.instance_id, r.pos, r.value, r.reason) for r in date_problems(tags.repartition(parts)).collect())
         assert found == [(1, 0, "20200230", "IMPOSSIBLE"), (1, 1, "b", "LAYOUT"), (2, 0, "", "NULL"), (2, 1, "1998", "LAYOUT")]
+
+
+def test_encounters_are_checked_when_written(spark, small_dir, monkeypatch):
+    """Dates that are not moved fail the job."""
+    import pytest
+
+    from veil.operators import structured as O
+
+    monkeypatch.setattr(O, "shift_timestamp", lambda ts, days: ts)
+    with pytest.raises(ValueError, match="broken"):
+        S.deidentify_encounters(spark, small_dir, KEY)

@@ -1,20 +1,19 @@
 """One release of all de-identified tables, driven by the dictionaries: everything is published together or not at all.
 
-Each table is written once. While it is written, Spark's observed metrics count rows, changes and broken rules per
-element, and add up a hash of every released row. The written table is then read back and must give the same sum. Only when
-all tables pass does a manifest appear, in one write, and readers open a release through its manifest alone. So a failed
+Each table is written once and checked (see ``operators.checked``). Only when all tables pass does a manifest appear, in one write, and readers open a release through its manifest alone. So a failed
 or interrupted run publishes nothing, and a repeated one finds the manifest and publishes nothing new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.arrays import literal_word_pattern
-from veil.functions.keyed import MAX_SHIFT_DAYS, TEST_KEY
+from veil.functions.keyed import TEST_KEY
 from veil.functions.rules import FIELD_ACTIONS, TEXT_FIELD_ACTIONS, normalize_tag
 from veil.operators import structured as S
+from veil.operators.checked import SURROGATE, write_checked, write_deidentified
 from veil.operators.dicom import normalize
 from veil.operators.masking import mask_column
 from veil.plans.dictionary import DELIVERED_TABLES, latest_field_rules, latest_tag_rules
@@ -23,46 +22,6 @@ from veil.session import path_exists, shared_dir
 from veil.sources import read_table, write_table
 
 REPORT_SCHEMA = "container STRING, element STRING, action STRING, released BOOLEAN, n_rows BIGINT, n_changed BIGINT"
-SURROGATE = "^[0-9a-f]{64}$"
-
-
-def broken(action: str, source: Column, released: Column) -> Column:
-    """Whether a released value breaks the promise of its action."""
-    if action == "KEEP":
-        fault = ~released.eqNullSafe(source)
-    elif action == "SURROGATE":
-        fault = (source.isNull() != released.isNull()) | ~released.rlike(SURROGATE)
-    elif action == "DATE_SHIFT":
-        days = (F.unix_micros(released.cast("timestamp")) - F.unix_micros(source.cast("timestamp"))) / 86_400_000_000
-        fault = (days == 0) | (days != F.floor(days)) | (F.abs(days) > MAX_SHIFT_DAYS) | (source.isNull() & released.isNotNull())
-    else:  # masked text
-        fault = source.isNull() != released.isNull()
-    return F.coalesce(fault, F.lit(False))
-
-
-def row_sum(columns: list[Column]) -> Column:
-    """The sum of a 64-bit hash of every row: equal for equal rows in any order."""
-    return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0)).alias("row_sum")
-
-
-def write_checked(rows: DataFrame, released: dict[str, Column], metrics: dict[str, Column], path: str) -> dict[str, int]:
-    """Write the ``released`` columns of ``rows`` to ``path`` and return ``metrics`` over the rows, the row count as ``n``.
-
-    Metrics may use the columns of ``rows`` and, by ``out.<name>``, the released ones. Raises if the table read back differs.
-    """
-    seen = Observation()
-    values = F.struct(*(value.alias(name) for name, value in released.items()))
-    rows = rows.withColumn("out", values).observe(
-        seen, F.count(F.lit(1)).alias("n"), row_sum([F.col(f"out.{name}") for name in released]),
-        *(value.alias(name) for name, value in metrics.items()))
-    write_table(rows.select("out.*"), path)
-    stored = rows.sparkSession.read.parquet(path)
-    if stored.columns != list(released):
-        raise RuntimeError(f"{path} holds other columns than those to be released")
-    found = stored.agg(F.count(F.lit(1)), row_sum([F.col(name) for name in released])).first()
-    if tuple(found) != (seen.get["n"], seen.get["row_sum"]):
-        raise RuntimeError(f"{path} does not hold the rows that were checked")
-    return seen.get
 
 
 def release_table(spark: SparkSession, data_dir: str, table: str, key: str, path: str) -> list[tuple]:
@@ -77,15 +36,7 @@ def release_table(spark: SparkSession, data_dir: str, table: str, key: str, path
         rows = mask_column(rows, column, patients=read_table(spark, data_dir, "patients"))
     rules = actions | {c: actions[c] | {"action": "KEEP"} for c in masked}
     released = S.released_columns(rows, rules, "patient_id", key)
-    metrics = {}
-    for c in released:
-        before, after = F.col(f"source.{c}"), F.col(f"out.{c}")
-        metrics[f"changed_{c}"] = F.count_if(~before.cast("string").eqNullSafe(after.cast("string")))
-        metrics[f"broken_{c}"] = F.count_if(broken(actions[c]["action"], before, after))
-    seen = write_checked(rows, released, metrics, path)
-    faults = {c: seen[f"broken_{c}"] for c in released if seen[f"broken_{c}"]}
-    if faults:
-        raise ValueError(f"rules of {table} are broken, in so many rows: {faults}")
+    seen = write_deidentified(rows, released, {c: actions[c]["action"] for c in released}, path)
     return [(table, c, actions[c]["action"] if c in actions else None, c in released, seen["n"] if c in released else 0,
              seen[f"changed_{c}"] if c in released else 0) for c in source.columns]
 

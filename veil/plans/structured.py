@@ -9,6 +9,7 @@ from veil.functions.keyed import TEST_KEY, day_offset, shift_timestamp, surrogat
 from veil.functions.rules import TEXT_FIELD_ACTIONS, normalize_tag
 from veil.operators import dicom as M
 from veil.operators import structured as S
+from veil.operators.checked import write_deidentified
 from veil.operators.joins import bounded_broadcast
 from veil.operators.masking import mask_column
 from veil.plans.dictionary import latest_field_rules, latest_tag_rules
@@ -18,13 +19,15 @@ from veil.sources import read_table, write_table
 
 def deidentify_encounters(spark: SparkSession, data_dir: str, key: str = TEST_KEY,
                           out_path: str | None = None) -> DataFrame:
-    """Apply the latest encounters rules to every encounter row and write the de-identified table."""
+    """Apply the latest encounters rules to every encounter row, write the de-identified table and check it."""
     rules = S.table_rules(latest_field_rules(spark, data_dir, "encounters"), "encounters")
-    df = S.deidentify_table(read_table(spark, data_dir, "encounters"), rules, "patient_id", key)
+    source = read_table(spark, data_dir, "encounters")
+    released = S.released_columns(source, rules, "patient_id", key)
     # The id that links a row to its source comes first, as in vendor deliveries.
-    df = df.select(sorted(df.columns, key=lambda name: name != "row_source_id"))
+    released = {c: released[c] for c in sorted(released, key=lambda name: name != "row_source_id")}
     out_path = out_path or shared_dir(spark, "deid_encounters")
-    write_table(df, out_path)
+    write_deidentified(source.withColumn("source", F.struct(*source.columns)), released,
+                       {c: rules[c]["action"] for c in released}, out_path)
     return spark.read.parquet(out_path)
 
 
