@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from plain_masking import regions, rule_spans
 from veil.operators.dicom import latest_elements, series_report

@@ -4,7 +4,7 @@ import regex
 
 from pyspark.sql import functions as F
 
-from veil.functions.patterns import NOTE_RULES, SENTENCE, TOKEN_OR_SPACE
+from veil.functions.patterns import NOTE_RULES, SENTENCE
 from veil.operators import entities as E
 from veil.operators import text as T
 from veil.plans import notes as N

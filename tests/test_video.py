@@ -68,3 +68,21 @@ def test_a_detection_costs_the_same_however_long_it_lasts(spark):
                                        "x0 INT, y0 INT, x1 INT, y1 INT")
     found = {r.frame_idx: sorted(r.detection_ids) for r in O.frame_boxes(frames, detections).collect()}
     assert found == {r.frame_idx: sorted(i for i, a, b in ranges if a <= r.ts_ms < b) for r in frames.collect()}
+
+
+def test_pixels_are_not_shuffled(spark, small_dir):
+    plan = V.redact_frames(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcasts_are_bounded_in_rows_and_bytes(spark):
+    from veil.operators.joins import bounded_broadcast
+
+    table = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+
+    def hinted(df):
+        return "hint" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(table)) and hinted(bounded_broadcast(table.limit(0)))
+    assert not hinted(bounded_broadcast(table, max_rows=99)) and not hinted(bounded_broadcast(table, max_bytes=99_000))
+    assert hinted(bounded_broadcast(table.select("id"), max_bytes=800))

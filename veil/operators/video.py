@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
+from veil.operators.joins import bounded_broadcast
+from veil.session import ensure_checkpoint_dir
+
 KINDS = ["person", "face", "text"]
 BOX_TYPE = "array<struct<x0:int,y0:int,x1:int,y1:int>>"
 # Width of the narrowest time buckets for the interval join, in milliseconds. Each next level doubles it.
@@ -97,8 +100,13 @@ def covered_pixels(width: pd.Series, height: pd.Series, boxes: pd.Series) -> pd.
 
 
 def redact(frames: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Frames with their boxes blanked; frames without boxes pass through byte for byte."""
-    j = frames.join(boxes.select("video_id", "frame_idx", "boxes"), ["video_id", "frame_idx"], "left")
+    """Frames with their boxes blanked; frames without boxes pass through byte for byte.
+
+    The pixels stay where they are and the boxes go to them, unless the boxes are too many to be sent to all tasks.
+    """
+    ensure_checkpoint_dir(frames.sparkSession)
+    found = bounded_broadcast(boxes.select("video_id", "frame_idx", "boxes").checkpoint())
+    j = frames.join(found, ["video_id", "frame_idx"], "left")
     j = j.withColumn("boxes", F.coalesce("boxes", F.array().cast(BOX_TYPE)))
     r = blank_boxes(F.col("pixels"), F.col("width"), F.col("height"), F.col("channels"), F.col("boxes"))
     cols = [c for c in frames.columns if c != "pixels"]
