@@ -113,7 +113,7 @@ class LanguageModel:
         return results
 
 
-def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
+def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 250,
                 seed: int = 17) -> pd.DataFrame:
     """Counts per language of all words in about ``per_language`` texts of each language.
 
