@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -100,6 +101,41 @@ def test_backoff_scores_are_the_same_in_any_blocks(docs, empty):
     assert backoff.backoff_scores(empty).count() == 0
 
 
+def plain_backoff_score(text: str | None, others: list[str | None]) -> float:
+    """The sum of log scores of a text's words against all other texts, counted n-gram by n-gram."""
+    def grams(text, n):
+        words = re.findall(r"\w+", (text or "").lower())
+        return [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+
+    counts = Counter(gram for other in others for n in (1, 2, 3) for gram in grams(other, n))
+    total = sum(len(grams(other, 1)) for other in others)
+    words, score = [word for word, in grams(text, 1)], 0.0
+    for i in range(len(words)):
+        history = tuple(words[max(0, i - 2):i])
+        factor = 1.0
+        while history and not counts[*history, words[i]]:
+            history, factor = history[1:], factor * 0.4
+        if history:
+            score += np.log(factor * counts[*history, words[i]] / counts[history])
+        elif counts[words[i],]:
+            score += np.log(factor * counts[words[i],] / total)
+        else:
+            score += np.log(factor * 0.4 / max(total, 1))
+    return score
+
+
+def test_backoff_scores_equal_plain_counts(docs):
+    texts = [text for _, text, _ in ROWS]
+    expected = sorted(plain_backoff_score(text, texts[:i] + texts[i + 1:]) for i, text in enumerate(texts))
+    for block_chars in (5000, 4_000_000):
+        found = sorted(r["log_score"] for r in backoff.backoff_scores(docs, order=3, block_chars=block_chars).collect())
+        assert np.allclose(found, expected)
+
+
+def test_backoff_keys_grow_with_the_corpus():
+    assert [backoff.key_bits(chars, 3) for chars in (0, 10 ** 9, 3 * 10 ** 10, 10 ** 14)] == [48, 51, 56, 64]
+
+
 def test_backoff_score_by_hand(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "a b d a"), (3, None)], "doc_id long, text string")
     found = {r["doc_id"]: r["log_score"] for r in backoff.backoff_scores(docs, order=2).collect()}
