@@ -1,8 +1,9 @@
 """Toxicity by compression distance: text that a dictionary of toxic text shortens more than one of ordinary text.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Each window of a text (a word between
-two copies of a fixed carrier phrase) is compressed with both, and its gain is the length with the ordinary dictionary less the length
-with the toxic one. The sum of the two largest gains among a document's distinct lower-case words becomes a probability by
+two copies of a fixed carrier phrase) is compressed with both. Its gain is the length with the ordinary dictionary less the
+length with the toxic one, less again what the toxic one leaves unexplained: the bytes above its shortest window. Otherwise long
+rare words that begin like a toxic one would gain more than short toxic words. The sum of the two largest gains among a document's distinct lower-case words becomes a probability by
 calibration on labelled texts that the dictionaries have not seen; the threshold for "toxic" is where that passes one half.
 
 Most of a toxic text is ordinary. So a dictionary holds the word beginnings typical of its class, each behind the
@@ -57,6 +58,11 @@ def train_dictionary(found: Counter, chosen: list[str], size: int = 131_072) ->
     return (CARRIER + "".join(text + CARRIER for text in kept)).encode()[-size:]
 
 
+def window(word: str) -> bytes:
+    """What is compressed for a word."""
+    return f"{CARRIER}{word}{CARRIER}".encode()
+
+
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """Settings for windows of a few bytes: a search for the longest match, and no header field that varies."""
     parameters = zstandard.ZstdCompressionParameters(
@@ -99,6 +105,8 @@ class ToxicityModel:
         toxic_texts = set(typical)
         usual = [t for t, n in found[1].most_common(4000) if t not in toxic_texts]
         self.dictionaries = [train_dictionary(counts, texts) for counts, texts in zip(found, (typical, usual))]
+        toxic_lengths = compressor(self.dictionaries[0])
+        self.shortest = min((len(toxic_lengths.compress(window(text))) for text in typical), default=0)
         self.calibrate(*rest, len(toxic) / (len(toxic) + len(ordinary)) if prior is None else prior)
 
     def calibrate(self, toxic: list[list[str]], ordinary: list[list[str]], prior: float) -> None:
@@ -126,8 +134,8 @@ class ToxicityModel:
         found = [set(_WORDS.findall(token.lower())) for token in tokens]
         gains = {}
         for word in set().union(*found):
-            window = f"{CARRIER}{word}{CARRIER}".encode()
-            gain = len(ordinary.compress(window)) - len(toxic.compress(window))
+            length = len(toxic.compress(window(word)))
+            gain = len(ordinary.compress(window(word))) - length - (length - self.shortest)
             if gain > 0:
                 gains[word] = gain
         return [tuple(heapq.nlargest(2, ((gains[word], word) for word in words if word in gains))) for words in found]
