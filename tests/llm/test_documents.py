@@ -101,6 +101,12 @@ def test_backoff_scores_are_the_same_in_any_blocks(docs, empty):
     assert backoff.backoff_scores(empty).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.02, 0.07, 0.3, 0.8, 0.95])
+def test_bands_reach_the_recall_asked_for(similarity):
+    bands, rows = similar.choose_bands(similarity, 0.9999)
+    assert 1 - (1 - similarity ** rows) ** bands >= 0.9999 - 1e-12
+
+
 def plain_backoff_score(text: str | None, others: list[str | None]) -> float:
     """The sum of log scores of a text's words against all other texts, counted n-gram by n-gram."""
     def grams(text, n):

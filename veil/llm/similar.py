@@ -40,14 +40,15 @@ COLUMNS = 4096
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
     """``(bands, rows)`` that find a pair of just this similarity with probability ``recall``.
 
-    More rows per band mean fewer pairs to check in vain, so this takes as many as ``most_hashes`` allows.
+    More rows per band mean fewer pairs to check in vain, so this takes as many as ``most_hashes`` allows. Where even bands
+    of one row need more hashes than that, they get them.
     """
     for rows in range(most_hashes, 1, -1):
         miss = math.log1p(-similarity ** rows)
         bands = math.ceil(math.log(1 - recall) / miss) if miss else most_hashes
         if bands * rows <= most_hashes:
             return bands, rows
-    return most_hashes, 1
+    return math.ceil(math.log(1 - recall) / math.log1p(-similarity)), 1
 
 
 def n_gram_sets(texts: list[str], known, n: int) -> list[np.ndarray]:
