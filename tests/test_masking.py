@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from plain_masking import WORD, masked, regions, rule_spans
+from veil.operators.entities import registered_revisions
 from veil.operators.masking import IdentifierMasker, mask_column
 from veil.operators.name_lists import all_known_names, with_listed_spans
 from veil.plans import notes as N
@@ -137,3 +138,16 @@ def test_notes_table_follows_its_rules(spark, small_dir):
     rules["text"]["action"] = "UNKNOWN"
     with pytest.raises(ValueError):
         S.deidentified_notes(N.read_table(spark, small_dir, "notes"), N.read_table(spark, small_dir, "patients"), rules, "k")
+
+
+def test_notes_of_one_patient_are_dealt_to_many_tasks(spark, patients):
+    notes = spark.createDataFrame([(i, 1, 1, "Ann") for i in range(200)], "note_id BIGINT, revision INT, patient_id BIGINT, text STRING")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = registered_revisions(notes, patients).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 200 and {r.last_name for r in rows} == {"Müller"} and len({r.task for r in rows}) > 1

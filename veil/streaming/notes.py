@@ -35,8 +35,7 @@ def new_revisions(spark: SparkSession, landing: str) -> DataFrame:
 
 def mask_batch(batch: DataFrame, patients: DataFrame) -> DataFrame:
     """Masked rows of one batch of notes (distinct revisions), with loaded_at."""
-    notes = batch.select(*N.NOTE_COLS, "loaded_at").dropDuplicates(KEY)
-    df = N.masked(N.spans_of(E.with_registry(notes, patients)))
+    df = N.masked(N.spans_of(E.registered_revisions(batch.select(*N.NOTE_COLS, "loaded_at"), patients)))
     return df.select("note_id", "revision", "patient_id", "note_type", "masked_text",
                      F.size("regions").cast("int").alias("n_entities"), "loaded_at")
 
@@ -83,7 +82,7 @@ def stream_entity_counts(spark: SparkSession, landing: str, patients: DataFrame,
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         notes = batch.select(*N.NOTE_COLS, "written_at").filter(F.length("text") > 0)
-        spans = E.explode_spans(N.spans_of(E.with_registry(notes, patients)).withColumn(
+        spans = E.explode_spans(N.spans_of(E.registered_revisions(notes, patients)).withColumn(
             "day", F.to_date("written_at")), key=KEY + ["day"]).dropDuplicates(
             KEY + ["start_pos", "end_pos", "label"])
         delta = spans.groupBy("day", "label").agg(F.count(F.lit(1)).alias("n_spans"))
