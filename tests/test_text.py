@@ -1,5 +1,7 @@
 """Text layers and rule spans, checked against brute-force Python over small rows and the smallest tables."""
 
+import time
+
 import regex
 
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from veil.functions.patterns import NOTE_RULES, SENTENCE
 from veil.operators import entities as E
 from veil.operators import text as T
 from veil.plans import notes as N
+from veil.sources.tables import read_lines
 
 # Made-up notes for the tests, with odd rows: null, empty, blank, CRLF, emoji, accents, abbreviations.
 ODD_NOTES = [
@@ -208,3 +211,20 @@ def test_address_patterns_read_long_runs_once(spark):
     for pattern in plain:
         assert long.select(F.size(F.split("text", F.lit(pattern)))).first()[0] == 2
     assert time.time() - begin < 20
+
+
+def test_long_blanks_inside_a_line_take_no_longer_than_words(spark):
+    # Made up for this test: one line with a very long run of blanks between two words.
+    inner = "a" + " \t" * 150_000 + "b"
+    begun = time.monotonic()
+    rows = T.clean_lines(spark.createDataFrame([(f" \x0b{inner}\f\r ",), (" \t ",), (None,), ("\u00a0x ",)], "line STRING")).collect()
+    assert [r.line for r in rows] == [inner, "\u00a0x"] and time.monotonic() - begun < 10
+
+
+def test_files_of_many_lines_are_read_in_one_pass(spark, tmp_path):
+    (tmp_path / "long.txt").write_bytes(b"a\r\n\n" * 20_000)
+    (tmp_path / "open.txt").write_bytes(b"\nb")
+    begun = time.monotonic()
+    found = sorted(map(tuple, read_lines(spark, str(tmp_path)).collect()))
+    assert found == [("long.txt", i + 1, "" if i % 2 else "a") for i in range(40_000)] + [("open.txt", 1, ""), ("open.txt", 2, "b")]
+    assert time.monotonic() - begun < 20
