@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veil.functions.arrays import SPAN_TYPE, with_pieces
+from veil.functions.arrays import SPAN_TYPE, with_value
 from veil.functions.patterns import WORD_CHAR, WS
 from veil.operators.joins import bounded_broadcast
 
@@ -38,8 +38,7 @@ def list_entries(entries: DataFrame) -> DataFrame:
 def with_listed_spans(df: DataFrame, key: list[str], text_col: str, entries: DataFrame, out: str = "listed") -> DataFrame:
     """Add ``out``: the spans of all ``entries (entry, label)`` in ``text_col``, whose rows are unique by ``key``."""
     names = list_entries(entries)
-    texts = with_pieces(df.select(*key, text_col), F.col(text_col), PIECE, "pieces")
-    plain = texts.select(*key, F.transform("pieces", lambda p: _plain(p["piece"])).alias("plain"))
+    plain = df.select(*key, F.transform(F.regexp_extract_all(text_col, F.lit(PIECE), F.lit(0)), _plain).alias("plain"))
     # An entry of one word is known by that word alone.
     words = plain.select(*key, F.posexplode(F.zip_with(
         "plain", F.slice("plain", 3, F.greatest(F.size("plain"), F.lit(1))),
@@ -48,15 +47,21 @@ def with_listed_spans(df: DataFrame, key: list[str], text_col: str, entries: Dat
     begun = words.join(bounded_broadcast(names.select("pair").distinct()), "pair", "left_semi")
     found = begun.join(names, "pair").groupBy(*key).agg(F.collect_list(F.struct("at", "name", "n_pieces", "label")).alias("begun"))
 
-    rows = with_pieces(df.join(found, key, "left"), F.when(F.col("begun").isNotNull(), F.col(text_col)), PIECE, "__pieces")
+    pieces = F.regexp_extract_all(text_col, F.lit(PIECE), F.lit(0))
+    rows = df.join(found, key, "left").withColumn("__pieces", F.when(F.col("begun").isNotNull(), pieces))
 
-    def part(b: Column) -> Column:
-        return F.slice("__pieces", b["at"] + 1, b["n_pieces"])
+    def spans_in(pieces: Column) -> Column:
+        def part(b: Column) -> Column:
+            return F.slice(pieces, b["at"] + 1, b["n_pieces"])
 
-    whole = F.filter("begun", lambda b: F.array_join(F.transform(part(b), lambda p: _plain(p["piece"])), "") == b["name"])
-    spans = F.transform(whole, lambda b: F.struct(
-        F.get(part(b), 0)["start_pos"].alias("start_pos"), F.element_at(part(b), -1)["end_pos"].alias("end_pos"),
-        b["label"].alias("label"), F.array_join(F.transform(part(b), lambda p: p["piece"]), "").alias("span_text")))
+        def span(b: Column) -> Column:
+            start, text = F.length(F.array_join(F.slice(pieces, 1, b["at"]), "")), F.array_join(part(b), "")
+            return F.struct(start.alias("start_pos"), (start + F.length(text)).alias("end_pos"), b["label"].alias("label"),
+                            text.alias("span_text"))
+
+        return F.transform(F.filter("begun", lambda b: F.array_join(F.transform(part(b), _plain), "") == b["name"]), span)
+
+    spans = with_value(F.col("__pieces"), spans_in)
     return rows.withColumn(out, F.coalesce(F.array_distinct(spans), F.array().cast(SPAN_TYPE))).drop("begun", "__pieces")
 
 
