@@ -10,6 +10,7 @@ from veil.functions.patterns import NOTE_RULES, SENTENCE
 from veil.operators import entities as E
 from veil.operators import text as T
 from veil.plans import notes as N
+from veil.sources import tables
 from veil.sources.tables import read_lines
 
 # Made-up notes for the tests, with odd rows: null, empty, blank, CRLF, emoji, accents, abbreviations.
@@ -228,3 +229,17 @@ def test_files_of_many_lines_are_read_in_one_pass(spark, tmp_path):
     found = sorted(map(tuple, read_lines(spark, str(tmp_path)).collect()))
     assert found == [("long.txt", i + 1, "" if i % 2 else "a") for i in range(40_000)] + [("open.txt", 1, ""), ("open.txt", 2, "b")]
     assert time.monotonic() - begun < 20
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    most = tables.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for i in range(most + 8):
+        (tmp_path / f"{i}.txt").write_text(f"first {i}\nlast {i}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() == most
+        found = {tuple(row) for row in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(f"{i}.txt", n, f"{word} {i}") for i in range(most + 8) for n, word in ((1, "first"), (2, "last"))}
