@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from plain_masking import masked, regions, rule_spans
+from veil.operators.dicom import apply_tag_actions
 from veil.operators.merged_table import latest_version, merge_batch, read_merged
 from veil.plans import notes as N
 from veil.plans import structured as S
@@ -87,3 +88,12 @@ def test_dicom_stream_equals_the_batch_job(spark, small_dir, tmp_path):
     found, other = dicom.current_view(spark, str(tmp_path / "table")), S.deidentify_dicom_metadata(spark, small_dir, "k")
     assert found.exceptAll(other.select(found.columns)).isEmpty() and found.count() == other.count()
     assert len(os.listdir(str(tmp_path / "table" / "versions"))) >= 3
+
+
+def test_deidentified_elements_keep_their_time_of_arrival(spark):
+    at = dt.datetime(2021, 3, 9, 12)
+    elements = spark.createDataFrame([(1, 2, "00080060", "CS", ["CT"], at)],
+                                     "instance_id BIGINT, subject_id BIGINT, tag STRING, vr STRING, vals ARRAY<STRING>, received_at TIMESTAMP")
+    rules = spark.createDataFrame([("00080060", "KEEP", None)], "tag STRING, action STRING, safe_harbor BOOLEAN")
+    found = apply_tag_actions(elements, rules, "test-key").select("instance_id", "tag", "vals", "received_at").collect()
+    assert [tuple(row) for row in found] == [(1, "00080060", ["CT"], at)]

@@ -57,9 +57,11 @@ def merge_batch(target: str, batch: DataFrame, key: list[str], newest: Column, s
         return 0
     stored = stored_parts(spark, {p: f for p, f in folders.items() if p in touched}, schema)
     both = stored.withColumn("_stored", F.lit(1)).union(batch.withColumn("_stored", F.lit(0)))
-    best = both.groupBy(*key).agg(F.max_by(F.struct(*columns), F.struct(newest, "_stored")).alias("row")).select("row.*")
+    # Rows of one key are in one part, so dealing the rows by part serves the choice and the writing alike.
+    best = both.withColumn("part", part).repartition("part").groupBy("part", *key).agg(
+        F.max_by(F.struct(*columns), F.struct(newest, "_stored")).alias("row")).select("part", "row.*")
     folder = shared_dir(spark, "merged-parts")
-    best.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder)
+    best.write.partitionBy("part").parquet(folder)
     folders |= dict.fromkeys(touched, folder)
     manifest = spark.createDataFrame(sorted(folders.items()), "part INT, folder STRING").coalesce(1)
     manifest.write.mode("errorifexists").parquet(f"{target}/versions/version={version + 1}")

@@ -27,11 +27,10 @@ def stream_deidentify_dicom(spark: SparkSession, landing: str, rules: DataFrame,
                             checkpoint: str) -> None:
     """De-identify DICOM elements as they land (rules static) and merge them into ``table``."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        elements = M.latest_elements(batch)
-        out = M.apply_tag_actions(elements, rules, key).join(
-            elements.select("instance_id", "tag", "received_at"), ["instance_id", "tag"])
-        if out.filter((F.col("action") == "UNKNOWN") & ~F.col("redacted")).limit(1).count() > 0:
+        unknown = rules.filter(F.col("action") == "UNKNOWN")
+        if M.normalize(batch).join(unknown, "tag", "left_semi").limit(1).count() > 0:
             raise ValueError("unknown de-identification action for a DICOM tag present in the data")
+        out = M.apply_tag_actions(M.latest_elements(batch), rules, key)
         merge_batch(table, out, ["instance_id", "tag"], F.col("received_at"), TABLE_SCHEMA)
 
     run_available(tag_stream(spark, landing), process, checkpoint)
