@@ -1,5 +1,6 @@
 """The search for identifiers in texts: every rule and value in one pass, against one pattern for each."""
 
+import random
 import time
 
 import regex
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from plain_masking import RULES
 from veil.functions.arrays import literal_word_pattern
-from veil.functions.patterns import NOTE_RULES
-from veil.functions.spans import found_spans
+from veil.functions.patterns import NOTE_CUES, NOTE_RULES
+from veil.functions.spans import ZEROS, finder, found_spans, with_characters
 
 # Made up for these tests: addresses that touch, cues without their match, other cases and scripts.
 TEXTS = [
@@ -47,3 +48,35 @@ def test_all_rules_take_no_longer_than_a_few_plain_searches(spark):
     taken = seconds(spans), seconds(one)
     texts.unpersist()
     assert taken[0] < 12 * taken[1] + 1
+
+
+# Made up for this test: parts of identifiers and cues, joined at random.
+PARTS = ["MRN", ": ", " :", "#", "12345", "4", "2021", "/", "-", ", ", "March ", "May", "3", "12/", "-555-", "4567", ".", "(555)", " 555-1234", "+1 555 ",
+         "555 1234", "Age ", "AGE ", "page ", " year old", " years old", "67", "Dr. ", "Ms. ", "Patient ", "Ab", "C", " ", "É", "a@b.co", "@",
+         "September 30, 2020", "2021-03-04", "555-123-4567"]
+
+
+def zeroed(text):
+    return text.encode().translate(ZEROS).decode()
+
+
+def test_cues_miss_no_match():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(PARTS, k=rng.randint(2, 14))) for _ in range(20_000)]
+    for label, pattern in NOTE_RULES.items():
+        matches, plain = finder(with_characters(pattern), NOTE_CUES.get(label)), regex.compile(RULES[label])
+        for text in texts:
+            assert [m.span() for m in matches(text, zeroed(text))] == [m.span() for m in plain.finditer(text)], (label, text)
+
+
+def test_notes_full_of_digits_are_searched_only_at_cues():
+    text = "Vital signs stable, BP 150/55, HR 84. Continue 20 mg daily. Maximum dose 40 mg. " * 2000
+    shape = zeroed(text)
+
+    def seconds(cued):
+        searches = [finder(with_characters(NOTE_RULES[label]), cues if cued else None) for label, cues in NOTE_CUES.items()]
+        begun = time.process_time()
+        assert not any(list(matches(text, shape)) for matches in searches)
+        return time.process_time() - begun
+
+    assert min(seconds(True) for _ in range(3)) < 0.5 * min(seconds(False) for _ in range(3))
